@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import count_share_pct, line_amount
 from tillroll.functions.schema import RAW_COLUMNS, SALES_COLUMNS, require_columns
+from tillroll.functions.sqltext import CLEAN_SALES_SQL
+from tillroll.functions.sqltext import count_share_pct as count_share_pct_sql
 
 CANCELLED = "cancelled"
 ANONYMOUS = "anonymous"
@@ -106,17 +108,23 @@ def cleaning_funnel(raw: DataFrame, prefix: str = "C") -> DataFrame:
         F.count_if(F.col("reason") == ANONYMOUS).alias("c2"),
         F.count_if(F.col("reason") == NON_POSITIVE).alias("c3"),
     )
+    def step(order: int, name: str, rows_in: Column, removed: Column) -> Column:
+        return F.struct(
+            F.lit(order).alias("step_order"),
+            F.lit(name).alias("step"),
+            rows_in.alias("rows_in"),
+            removed.alias("rows_removed"),
+        )
+
+    n, c1, c2, c3 = (F.col(c) for c in ("raw_rows", "c1", "c2", "c3"))
     steps = counts.select(
         "raw_rows",
         F.inline(
             F.array(
-                F.struct(F.lit(1).alias("step_order"), F.lit(CANCELLED).alias("step"),
-                         F.col("raw_rows").alias("rows_in"), F.col("c1").alias("rows_removed")),
-                F.struct(F.lit(2), F.lit(ANONYMOUS), F.col("raw_rows") - F.col("c1"), F.col("c2")),
-                F.struct(F.lit(3), F.lit(NON_POSITIVE),
-                         F.col("raw_rows") - F.col("c1") - F.col("c2"), F.col("c3")),
-                F.struct(F.lit(4), F.lit("total"), F.col("raw_rows"),
-                         F.col("c1") + F.col("c2") + F.col("c3")),
+                step(1, CANCELLED, n, c1),
+                step(2, ANONYMOUS, n - c1, c2),
+                step(3, NON_POSITIVE, n - c1 - c2, c3),
+                step(4, "total", n, c1 + c2 + c3),
             )
         ),
     )
@@ -187,3 +195,48 @@ def repeated_line_audit(raw: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_REASON_SQL = """CASE WHEN coalesce(starts_with(invoice, 'C'), TRUE) THEN 'cancelled'
+            WHEN customer_id IS NULL THEN 'anonymous'
+            WHEN NOT coalesce(quantity > 0 AND price > 0 AND NOT isnan(price), FALSE)
+              THEN 'non_positive' END"""
+
+CLEAN_SALES_TABLE_SQL = CLEAN_SALES_SQL
+
+REJECTED_LINES_SQL = f"""
+SELECT * FROM (SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_id,
+                      country, {_REASON_SQL} AS reason FROM invoice_lines) r
+WHERE reason IS NOT NULL"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH r AS (SELECT {_REASON_SQL} AS reason FROM invoice_lines),
+c AS (SELECT COUNT(*) AS n, count_if(reason = 'cancelled') AS c1,
+             count_if(reason = 'anonymous') AS c2, count_if(reason = 'non_positive') AS c3 FROM r),
+s AS (SELECT 1 AS step_order, 'cancelled' AS step, n AS rows_in, c1 AS rows_removed, n FROM c
+      UNION ALL SELECT 2, 'anonymous', n - c1, c2, n FROM c
+      UNION ALL SELECT 3, 'non_positive', n - c1 - c2, c3, n FROM c
+      UNION ALL SELECT 4, 'total', n, c1 + c2 + c3, n FROM c)
+SELECT CAST(step_order AS INTEGER) AS step_order, step, CAST(rows_in AS BIGINT) AS rows_in,
+       CAST(rows_removed AS BIGINT) AS rows_removed,
+       CAST(rows_in - rows_removed AS BIGINT) AS rows_out,
+       {count_share_pct_sql('rows_removed', 'n', 1)} AS removed_pct
+FROM s"""
+
+DATASET_OVERVIEW_SQL = f"""
+WITH r AS (SELECT *, {_REASON_SQL} IS NULL AS clean FROM invoice_lines)
+SELECT COUNT(*) AS raw_rows, count_if(clean) AS clean_rows,
+       {count_share_pct_sql('count_if(clean)', 'COUNT(*)', 1)} AS kept_pct,
+       MIN(CASE WHEN clean THEN invoice_ts END) AS first_ts,
+       MAX(CASE WHEN clean THEN invoice_ts END) AS last_ts,
+       COUNT(DISTINCT CASE WHEN clean THEN country END) AS countries
+FROM r"""
+
+REPEATED_LINE_AUDIT_SQL = """
+SELECT invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country,
+       COUNT(*) AS copies
+FROM invoice_lines
+GROUP BY invoice, stock_code, description, quantity, invoice_ts, price, customer_id, country
+HAVING COUNT(*) > 1"""
