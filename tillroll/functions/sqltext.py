@@ -12,7 +12,7 @@ CLEAN_SALES_SQL = """
 SELECT invoice, stock_code, description, quantity, invoice_ts, price,
        CAST(customer_id AS BIGINT) AS customer_id, country,
        CAST(ROUND(CAST(quantity AS DECIMAL(10,0))
-                  * CAST(CAST(price AS VARCHAR) AS DECIMAL(27,12)), 2) AS DECIMAL(18,2)) AS amount,
+                  * TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(27,12)), 2) AS DECIMAL(18,2)) AS amount,
        CAST(year(invoice_ts) AS INTEGER) AS year,
        CAST(month(invoice_ts) AS INTEGER) AS month,
        CAST(day(invoice_ts) AS INTEGER) AS day,
@@ -20,7 +20,7 @@ SELECT invoice, stock_code, description, quantity, invoice_ts, price,
        CAST(dayofweek(invoice_ts) + 1 AS INTEGER) AS day_of_week
 FROM invoice_lines
 WHERE NOT starts_with(invoice, 'C') AND customer_id IS NOT NULL
-  AND quantity > 0 AND price > 0 AND NOT isnan(price)
+  AND quantity > 0 AND price > 0 AND (isfinite(price) OR isinf(price))
 """
 
 

@@ -201,7 +201,7 @@ def repeated_line_audit(raw: DataFrame) -> DataFrame:
 
 _REASON_SQL = """CASE WHEN coalesce(starts_with(invoice, 'C'), TRUE) THEN 'cancelled'
             WHEN customer_id IS NULL THEN 'anonymous'
-            WHEN NOT coalesce(quantity > 0 AND price > 0 AND NOT isnan(price), FALSE)
+            WHEN NOT coalesce(quantity > 0 AND price > 0 AND (isfinite(price) OR isinf(price)), FALSE)
               THEN 'non_positive' END"""
 
 CLEAN_SALES_TABLE_SQL = CLEAN_SALES_SQL
