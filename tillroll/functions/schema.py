@@ -46,6 +46,13 @@ SALES_COLUMNS = (
     "day_of_week",
 )
 
+SALES_SCHEMA = T.StructType(
+    [f for f in RAW_SCHEMA.fields if f.name != "customer_id"][:6]
+    + [T.StructField("customer_id", T.LongType()), T.StructField("country", T.StringType()),
+       T.StructField("amount", T.DecimalType(18, 2))]
+    + [T.StructField(c, T.IntegerType()) for c in ("year", "month", "day", "hour", "day_of_week")]
+)
+
 # The product key: a renamed product (same code, new description) is a new row.
 PRODUCT_KEY = ("stock_code", "description")
 

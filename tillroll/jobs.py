@@ -17,6 +17,8 @@ from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources import batches, csv_text
 from tillroll.sources.tables import read_raw_extract, scratch_path, write_table
+from tillroll.streaming import aggregates as live
+from tillroll.streaming.clean import read_clean_table, run_to_end, start_clean_sales_stream
 
 RAW = "invoice_lines.parquet"
 LATE = "late_invoice_lines.parquet"
@@ -357,6 +359,20 @@ def full_batch_run(spark, data_dir):
     return batch.full_batch_run(spark, _path(data_dir, RAW), root)
 
 
+def resume_after_stop(spark, data_dir):
+    """A stopped run picked up again: stages after cleaning rerun from the stored clean table.
+
+    The stop is real: a first attempt stores the clean table and then only
+    part of the downstream results, one of them from different input, so
+    that stale and partial outputs sit where the rerun writes.
+    """
+    root = _staged_root(spark, data_dir, "resume")
+    batch.kpi_stage(spark, root)
+    stale = batch.read_sales(spark, root).filter("month = 12")
+    write_table(kpis.top_countries(stale, None), batch.table_path(root, "top_countries"))
+    return batch.resume_after_stop(spark, root)
+
+
 def dashboard_csv_export(spark, data_dir):
     root = _staged_root(spark, data_dir, "dashboard")
     stored = batch.downstream_stages(spark, root, export_root=None)
@@ -367,3 +383,44 @@ def dashboard_csv_export(spark, data_dir):
 def dashboard_series(spark, data_dir):
     sales = sales_of(spark, data_dir)
     return reporting.dashboard_series(sales, typed_customers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_root(spark, name):
+    return scratch_path(spark, f"stream-{name}")
+
+
+def streaming_clean_sales(spark, data_dir):
+    root = _stream_root(spark, "clean")
+    run_to_end(start_clean_sales_stream(spark, _path(data_dir, RAW), f"{root}/sales",
+                                        f"{root}/checkpoints/main"))
+    return read_clean_table(spark, f"{root}/sales")
+
+
+def streaming_late_batch_append(spark, data_dir):
+    root = _stream_root(spark, "late-append")
+    for feed, name in (("main", RAW), ("late", LATE)):
+        run_to_end(start_clean_sales_stream(spark, _path(data_dir, name), f"{root}/sales",
+                                            f"{root}/checkpoints/{feed}", feed=feed))
+    return read_clean_table(spark, f"{root}/sales")
+
+
+def _state_stream(spark, data_dir, spec):
+    root = _stream_root(spark, spec.name)
+    run_to_end(live.start_state_stream(spark, spec, _path(data_dir, RAW), f"{root}/state",
+                                       f"{root}/checkpoint"))
+    return f"{root}/state"
+
+
+def streaming_monthly_cash_flow(spark, data_dir):
+    return live.monthly_cash_flow_view(spark, _state_stream(spark, data_dir, live.MONTHLY))
+
+
+def streaming_customer_rfm(spark, data_dir):
+    return live.customer_rfm_view(spark, _state_stream(spark, data_dir, live.CUSTOMER))
+
+
+def streaming_product_sales(spark, data_dir):
+    return live.product_sales_view(spark, _state_stream(spark, data_dir, live.PRODUCT))

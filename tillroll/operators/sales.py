@@ -93,6 +93,15 @@ def product_sales(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("invoice_ts").alias("times"),
     )
+    return product_measures(grouped)
+
+
+def product_measures(grouped: DataFrame) -> DataFrame:
+    """Product rows from per-product units, revenue, lines and distinct sale times.
+
+    Shared by the batch aggregate and by views that roll up partial
+    aggregates kept elsewhere (such as a streaming state).
+    """
     shared = with_total(grouped, "revenue", "all_revenue")
     return shared.select(
         *PRODUCT_KEY,

@@ -47,6 +47,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/tillroll-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table (the raw extract, the clean table or a result)."""
     return spark.read.parquet(path)
