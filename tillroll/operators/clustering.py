@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import count_share_pct, div_half_up, money_ratio
 from tillroll.sources.tables import ensure_checkpoint_dir
+from tillroll.functions.frames import with_one_row
 
 FEATURES = ("recency", "frequency", "monetary")
 CLUSTER_NAMES = ("mega_vip", "active_vip", "regular", "inactive")
@@ -32,7 +33,7 @@ def standardized_rfm_features(rfm: DataFrame) -> DataFrame:
         *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in FEATURES],
         *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s_{c}") for c in FEATURES],
     )
-    joined = rfm.crossJoin(F.broadcast(stats))
+    joined = with_one_row(rfm, stats)
 
     def z(c: str) -> Column:
         sd = F.col(f"_s_{c}")

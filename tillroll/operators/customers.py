@@ -22,6 +22,7 @@ from tillroll.functions.exact import (
 from tillroll.functions import sqltext as q
 from tillroll.operators.ranking import equal_count_tiles
 from tillroll.operators.sales import TICKET_STATS_SQL, ticket_stats, top_k, with_total
+from tillroll.functions.frames import with_one_row
 
 B2B = "B2B"
 B2C = "B2C"
@@ -63,7 +64,7 @@ def segment_summary(sales: DataFrame, threshold: float = 5000) -> DataFrame:
     totals = grouped.agg(
         F.sum("revenue").alias("all_revenue"), F.sum("customers").alias("all_customers")
     )
-    joined = grouped.crossJoin(F.broadcast(totals))
+    joined = with_one_row(grouped, totals)
     return joined.select(
         "segment",
         "customers",
@@ -82,7 +83,7 @@ def segment_value_multiple(sales: DataFrame, threshold: float = 5000) -> DataFra
     base = summary.filter(F.col("segment") == B2C).select(
         F.col("revenue").alias("b_revenue"), F.col("customers").alias("b_customers")
     )
-    joined = summary.join(F.broadcast(base), on=F.lit(True), how="left")
+    joined = with_one_row(summary, base)
     multiple = div_half_up(
         to_units(F.col("revenue"), 2) * F.col("b_customers"),
         to_units(F.col("b_revenue"), 2) * F.col("customers"),
@@ -157,7 +158,7 @@ def customer_rfm(sales: DataFrame) -> DataFrame:
         F.sum("amount").cast(MONEY_SUM).alias("monetary"),
     )
     as_of = per_customer.agg(F.max("last_ts").alias("as_of"))
-    joined = per_customer.crossJoin(F.broadcast(as_of))
+    joined = with_one_row(per_customer, as_of)
     recency = F.datediff(F.to_date("as_of"), F.to_date("last_ts")).cast("int")
     return joined.select("customer_id", recency.alias("recency"), "frequency", "monetary")
 
@@ -240,7 +241,7 @@ def headline_metrics(sales: DataFrame, typed: DataFrame, threshold: float = 5000
         F.count_if(F.col("monetary") > F.lit(threshold)).alias("b2b_customers"),
         F.count_if(F.col("customer_type") == LOST).alias("lost_customers"),
     )
-    row = lines.crossJoin(tickets).crossJoin(kinds)
+    row = with_one_row(with_one_row(lines, tickets), kinds)
     return row.select(
         F.col("clean_rows").cast("bigint"),
         "avg_ticket",

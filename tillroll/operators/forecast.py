@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tillroll.functions.frames import with_one_row
 
 
 def _month_index(year: Column, month: Column) -> Column:
@@ -48,7 +49,7 @@ def monthly_demand_forecast(sales: DataFrame, horizon: int = 3, window: int = 12
         .agg(F.sum("quantity").cast("double").alias("y"))
     )
     last = monthly.agg(F.max("t").alias("last_t"))
-    recent = monthly.crossJoin(F.broadcast(last)).filter(F.col("t") > F.col("last_t") - window)
+    recent = with_one_row(monthly, last).filter(F.col("t") > F.col("last_t") - window)
     # Index months relative to the last month so the sums stay small.
     recent = recent.withColumn("s", (F.col("t") - F.col("last_t")).cast("double"))
     per_code = recent.groupBy("stock_code").agg(

@@ -17,6 +17,7 @@ from tillroll.functions import sqltext as q
 from tillroll.operators import cleaning, customers, inventory
 from tillroll.operators import sales as kpis
 from tillroll.functions.schema import RAW_COLUMNS
+from tillroll.functions.frames import with_one_row
 
 
 def revenue_consistency_check(sales: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def revenue_consistency_check(sales: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     total = kpis.total_revenue(sales).withColumnRenamed("revenue", "_total")
-    joined = out.crossJoin(F.broadcast(total))
+    joined = with_one_row(out, total)
     return joined.select(
         "breakdown",
         "groups",

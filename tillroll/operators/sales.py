@@ -25,6 +25,7 @@ from tillroll.functions.exact import (
 )
 from tillroll.functions.schema import PRODUCT_KEY
 from tillroll.functions import sqltext as q
+from tillroll.functions.frames import with_one_row
 
 # ---------------------------------------------------------------- helpers
 
@@ -36,7 +37,7 @@ def with_total(df: DataFrame, value: str, total: str = "total") -> DataFrame:
     construction; the join is a broadcast nested loop with a single build row.
     """
     totals = df.agg(F.sum(value).alias(total))
-    return df.crossJoin(F.broadcast(totals))
+    return with_one_row(df, totals)
 
 
 def top_k(df: DataFrame, n: int | None, *order: Column) -> DataFrame:
@@ -158,7 +159,7 @@ def country_value_multiple(sales: DataFrame, baseline: str = "United Kingdom") -
     base = cs.filter(F.col("country") == baseline).select(
         F.col("revenue").alias("b_revenue"), F.col("customers").alias("b_customers")
     )
-    joined = cs.join(F.broadcast(base), on=F.lit(True), how="left")
+    joined = with_one_row(cs, base)
     multiple = div_half_up(
         to_units(F.col("revenue"), 2) * F.col("b_customers"),
         to_units(F.col("b_revenue"), 2) * F.col("customers"),
