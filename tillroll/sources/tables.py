@@ -101,11 +101,15 @@ def export_csv(df: DataFrame, path: str) -> str:
     """Write df as a CSV folder with a header, replacing earlier output.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
-    doubled; null is an empty field. Written by the executors, in parallel.
+    doubled; null is an empty field. Text is written as it is: the CSV
+    writer's default trimming of leading and trailing spaces is turned off.
+    Written by the executors, in parallel.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
