@@ -16,9 +16,13 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from conftest import SMALL
+from tillroll import jobs
 from tillroll.functions.exact import div_half_up
 from tillroll.functions.schema import RAW_SCHEMA
 from tillroll.operators import cleaning
+from tillroll.operators import sales as kpis
+from tillroll.operators.sql import preview, sales_sql
 from tillroll.sources import csv_text
 from tillroll.sources.tables import scratch_path
 
@@ -142,3 +146,20 @@ def test_csv_lines_round_trip_and_quarantine(spark):
     assert got == want
     quarantined = spark.read.parquet(f"{root}/quarantine").orderBy("line_no").collect()
     assert [r.line for r in quarantined] == BAD
+
+
+def test_sales_sql_plans_like_the_dataframe_operators(spark):
+    sales = jobs.sales_of(spark, SMALL)
+    by_sql = sales_sql(sales, """
+        WITH months AS (
+          SELECT year, month, SUM(amount) AS revenue,
+                 COUNT(DISTINCT invoice) AS invoices, COUNT(DISTINCT customer_id) AS customers
+          FROM sales WHERE year IS NOT NULL GROUP BY year, month)
+        SELECT * FROM months ORDER BY year, month""")
+    by_api = kpis.monthly_sales(sales).orderBy("year", "month")
+    got = [(r.year, r.month, r.revenue, r.invoices, r.customers) for r in by_sql.collect()]
+    want = [(r.year, r.month, r.revenue, r.invoices, r.customers) for r in by_api.collect()]
+    assert got == want
+    first = preview(sales, 3, "invoice_ts", "invoice", "stock_code").collect()
+    assert len(first) == 3
+    assert first[0].invoice_ts == sales.agg({"invoice_ts": "min"}).first()[0]
