@@ -148,16 +148,16 @@ def reference_date(sales: DataFrame) -> DataFrame:
 def customer_rfm(sales: DataFrame) -> DataFrame:
     """Recency (days), frequency (distinct invoices) and monetary value per customer.
 
-    The as-of time is the maximum of the per-customer latest times, which is
-    the latest clean sale time; it is taken from the grouped result, so the
-    sales are scanned once.
+    The as-of time is the latest clean sale time (`reference_date`): a global
+    max over the lines, one partial value per task, rather than a second run
+    of the per-customer grouping and its shuffle.
     """
     per_customer = sales.groupBy("customer_id").agg(
         F.max("invoice_ts").alias("last_ts"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("amount").cast(MONEY_SUM).alias("monetary"),
     )
-    as_of = per_customer.agg(F.max("last_ts").alias("as_of"))
+    as_of = reference_date(sales)
     joined = with_one_row(per_customer, as_of)
     recency = F.datediff(F.to_date("as_of"), F.to_date("last_ts")).cast("int")
     return joined.select("customer_id", recency.alias("recency"), "frequency", "monetary")

@@ -30,16 +30,25 @@ from tillroll.functions.frames import with_one_row
 # ---------------------------------------------------------------- helpers
 
 
-def with_total(df: DataFrame, value: str, total: str = "total") -> DataFrame:
+def with_total(df: DataFrame, value: str, total: str = "total",
+               of: DataFrame | None = None) -> DataFrame:
     """Attach the column total of `value` to every row.
 
     The total is a one-row aggregate, so broadcasting it is bounded by
     construction; the join is a broadcast nested loop with a single build row.
+    `of` may give that one-row total directly: summing the sales lines costs
+    one partial sum per task, where totalling df would run df's grouping (and
+    its keyed shuffle) a second time.
     """
-    totals = df.agg(F.sum(value).alias(total))
+    totals = of if of is not None else df.agg(F.sum(value).alias(total))
     return with_one_row(df, totals)
 
 
+def revenue_total(lines: DataFrame, name: str = "all_revenue") -> DataFrame:
+    """The sum of the lines' amounts as a one-row table named `name`."""
+    return lines.agg(F.sum("amount").cast(MONEY_SUM).alias(name))
+
+
 def top_k(df: DataFrame, n: int | None, *order: Column) -> DataFrame:
     """The first n rows in the given order (TakeOrderedAndProject, no full sort)."""
     ordered = df.orderBy(*order)
@@ -94,16 +103,17 @@ def product_sales(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("invoice_ts").alias("times"),
     )
-    return product_measures(grouped)
+    return product_measures(grouped, revenue_total(sales))
 
 
-def product_measures(grouped: DataFrame) -> DataFrame:
+def product_measures(grouped: DataFrame, total: DataFrame | None = None) -> DataFrame:
     """Product rows from per-product units, revenue, lines and distinct sale times.
 
     Shared by the batch aggregate and by views that roll up partial
-    aggregates kept elsewhere (such as a streaming state).
+    aggregates kept elsewhere (such as a streaming state). `total` is the
+    one-row revenue total (`all_revenue`); by default the products' own sum.
     """
-    shared = with_total(grouped, "revenue", "all_revenue")
+    shared = with_total(grouped, "revenue", "all_revenue", of=total)
     return shared.select(
         *PRODUCT_KEY,
         "units",
@@ -131,7 +141,7 @@ def country_sales(sales: DataFrame) -> DataFrame:
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
     )
-    shared = with_total(grouped, "revenue", "all_revenue")
+    shared = with_total(grouped, "revenue", "all_revenue", of=revenue_total(sales))
     return shared.select(
         "country",
         "revenue",
@@ -284,16 +294,13 @@ def period_label() -> Column:
 
 def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, lines and invoices by weekday (1 = Sunday) and hour of day."""
-    grouped = (
-        sales.filter(F.col("day_of_week").isNotNull())
-        .groupBy("day_of_week", "hour")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("invoice").alias("invoices"),
-            F.sum("amount").cast(MONEY_SUM).alias("revenue"),
-        )
+    dated = sales.filter(F.col("day_of_week").isNotNull())
+    grouped = dated.groupBy("day_of_week", "hour").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("invoice").alias("invoices"),
+        F.sum("amount").cast(MONEY_SUM).alias("revenue"),
     )
-    shared = with_total(grouped, "revenue", "all_revenue")
+    shared = with_total(grouped, "revenue", "all_revenue", of=revenue_total(dated))
     return shared.select(
         "day_of_week",
         "hour",
