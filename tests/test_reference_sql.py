@@ -11,7 +11,7 @@ import pytest
 from conftest import ODD, SMALL
 from rows import assert_same_rows, duck
 from tillroll import jobs
-from tillroll.operators import cleaning, customers, inventory, reporting, sales
+from tillroll.operators import cleaning, customers, inventory, reporting, retention, sales
 from tillroll.streaming import clean as streaming_clean
 
 CASES = {
@@ -65,6 +65,7 @@ CASES = {
     "reactivation_targets": customers.REACTIVATION_TARGETS_SQL,
     "reactivation_targets_with_vip": customers.REACTIVATION_TARGETS_WITH_VIP_SQL,
     "headline_metrics": customers.HEADLINE_METRICS_SQL,
+    "customer_cohort_retention": retention.CUSTOMER_COHORT_RETENTION_SQL,
     "streaming_clean_sales": cleaning.CLEAN_SALES_TABLE_SQL,
     "streaming_late_batch_append": streaming_clean.LATE_APPEND_CLEAN_SALES_SQL,
     "streaming_monthly_cash_flow": sales.MONTHLY_CASH_FLOW_SQL,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, clustering, customers, inventory, reporting
-from tillroll.operators import forecast
+from tillroll.operators import forecast, retention
 from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources import batches, csv_text
@@ -292,6 +292,10 @@ def reactivation_targets_with_vip(spark, data_dir):
     return customers.reactivation_targets(typed_customers(spark, data_dir), include_vip=True)
 
 
+def customer_cohort_retention(spark, data_dir):
+    return retention.customer_cohort_retention(sales_of(spark, data_dir))
+
+
 def headline_metrics(spark, data_dir):
     sales = sales_of(spark, data_dir)
     typed = customers.customer_types(
