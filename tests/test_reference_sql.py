@@ -11,7 +11,7 @@ import pytest
 from conftest import ODD, SMALL
 from rows import assert_same_rows, duck
 from tillroll import jobs
-from tillroll.operators import cleaning, customers, inventory, reporting, retention, sales
+from tillroll.operators import cleaning, customers, inventory, reporting, retention, returns, sales
 from tillroll.streaming import clean as streaming_clean
 
 CASES = {
@@ -47,6 +47,7 @@ CASES = {
     "products_sold_in_year": inventory.PRODUCTS_SOLD_IN_YEAR_SQL,
     "discontinued_products": inventory.DISCONTINUED_PRODUCTS_SQL,
     "multi_description_products": inventory.MULTI_DESCRIPTION_PRODUCTS_SQL,
+    "product_return_rate": returns.PRODUCT_RETURN_RATE_SQL,
     "customer_totals": customers.CUSTOMER_TOTALS_SQL,
     "customer_business_segment": customers.CUSTOMER_BUSINESS_SEGMENT_SQL,
     "segment_summary": customers.SEGMENT_SUMMARY_SQL,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, clustering, customers, inventory, reporting
-from tillroll.operators import forecast, retention
+from tillroll.operators import forecast, retention, returns
 from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources import batches, csv_text
@@ -221,6 +221,10 @@ def multi_description_products(spark, data_dir):
     return inventory.multi_description_products(sales_of(spark, data_dir))
 
 
+def product_return_rate(spark, data_dir):
+    return returns.product_return_rate(raw_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- customers
 
 
