@@ -33,6 +33,7 @@ CASES = {
     "monthly_sales": sales.MONTHLY_SALES_SQL,
     "monthly_cash_flow": sales.MONTHLY_CASH_FLOW_SQL,
     "monthly_cash_flow_by_country": sales.MONTHLY_CASH_FLOW_BY_COUNTRY_SQL,
+    "country_month_mix": sales.COUNTRY_MONTH_MIX_SQL,
     "seasonal_extremes": sales.SEASONAL_EXTREMES_SQL,
     "weekday_hour_revenue": sales.WEEKDAY_HOUR_REVENUE_SQL,
     "stockout_risk": inventory.STOCKOUT_RISK_SQL,

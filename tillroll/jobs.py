@@ -146,6 +146,10 @@ def monthly_cash_flow_by_country(spark, data_dir):
     return kpis.monthly_cash_flow_by_country(sales_of(spark, data_dir))
 
 
+def country_month_mix(spark, data_dir):
+    return kpis.country_month_mix(sales_of(spark, data_dir))
+
+
 def seasonal_extremes(spark, data_dir):
     return kpis.seasonal_extremes(kpis.monthly_cash_flow(sales_of(spark, data_dir)))
 

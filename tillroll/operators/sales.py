@@ -254,6 +254,34 @@ def monthly_cash_flow_by_country(sales: DataFrame) -> DataFrame:
     )
 
 
+def country_month_mix(sales: DataFrame) -> DataFrame:
+    """Each country's share of every month's revenue, and its rank within the month.
+
+    One aggregate per (year, month, country), combined map-side; the month
+    total and the rank are windows over those aggregated rows, which hold at
+    most one row per country per month. Ties in revenue rank by country name.
+    """
+    cells = (
+        sales.filter(F.col("year").isNotNull())
+        .groupBy("year", "month", "country")
+        .agg(F.sum("amount").cast(MONEY_SUM).alias("revenue"))
+    )
+    month = Window.partitionBy("year", "month")
+    ranked = cells.withColumns(
+        {
+            "month_revenue": F.sum("revenue").over(month).cast(MONEY_SUM),
+            "rank_in_month": F.row_number().over(
+                month.orderBy(F.col("revenue").desc(), F.col("country").asc_nulls_last())
+            ),
+        }
+    )
+    return ranked.select(
+        "year", "month", "country", "revenue", "month_revenue",
+        money_share_pct(F.col("revenue"), F.col("month_revenue"), 2).alias("revenue_pct"),
+        F.col("rank_in_month").cast("int"),
+    )
+
+
 def seasonal_extremes(cash_flow: DataFrame) -> DataFrame:
     """Peak, trough and fastest-growth months; ties go to the earlier month."""
     ym = [F.col("year").asc(), F.col("month").asc()]
@@ -419,3 +447,16 @@ WEEKDAY_HOUR_REVENUE_SQL = q.with_sales(f"""
 SELECT day_of_week, hour, lines, invoices, CAST(revenue AS DECIMAL(38,2)) AS revenue,
        {q.money_share_pct('revenue', '(SELECT SUM(revenue) FROM g)', 2)} AS revenue_pct
 FROM g""")
+
+COUNTRY_MONTH_MIX_SQL = q.with_sales(f"""
+, g AS (SELECT year, month, country, SUM(amount) AS revenue
+        FROM sales WHERE year IS NOT NULL GROUP BY year, month, country),
+w AS (SELECT *, SUM(revenue) OVER (PARTITION BY year, month) AS month_revenue,
+             ROW_NUMBER() OVER (PARTITION BY year, month
+                                ORDER BY revenue DESC, country ASC NULLS LAST) AS rank_in_month
+      FROM g)
+SELECT year, month, country, CAST(revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(month_revenue AS DECIMAL(38,2)) AS month_revenue,
+       {q.money_share_pct('revenue', 'month_revenue', 2)} AS revenue_pct,
+       CAST(rank_in_month AS INTEGER) AS rank_in_month
+FROM w""")
