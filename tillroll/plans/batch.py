@@ -9,6 +9,8 @@ they stored (result name, row count) and the reported, unstored tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +53,28 @@ def store(df: DataFrame, root: str, name: str, result: StageResult,
 
 def manifest(spark: SparkSession, stored: dict[str, str], names=None) -> DataFrame:
     """(result, rows) for stored tables, counted from what was written."""
-    rows = [(name, spark.read.parquet(path).count()) for name, path in stored.items()
-            if names is None or name in names]
+    wanted = [(name, path) for name, path in stored.items() if names is None or name in names]
+    rows = side_by_side(*[
+        (lambda n=n, p=p: (n, spark.read.parquet(p).count())) for n, p in wanted
+    ])
     schema = T.StructType([T.StructField("result", T.StringType()),
                            T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
 
+def side_by_side(*calls: Callable[[], object]) -> list:
+    """Run independent calls at the same time and return their results in order.
+
+    Each call submits its own Spark jobs from its own thread; the scheduler
+    interleaves their tasks, so a stage whose jobs are small or have few
+    tasks leaves no cores idle while another stage waits on a straggler. A
+    failure in any call is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(calls))) as pool:
+        futures = [pool.submit(call) for call in calls]
+        return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------- stages
 
 
@@ -128,12 +145,13 @@ DASHBOARD_EXPORTS = {
 
 def export_dashboard(spark: SparkSession, root: str, export_root: str,
                      sources: dict[str, str]) -> DataFrame:
-    """Write the five dashboard inputs as CSV folders; return (export, rows)."""
-    rows = []
-    for export, path in sources.items():
+    """Write the five dashboard inputs as CSV folders, side by side; return (export, rows)."""
+    def export_one(export: str, path: str) -> tuple[str, int]:
         df = spark.read.parquet(path)
         export_csv(df, table_path(export_root, export))
-        rows.append((export, df.count()))
+        return export, df.count()
+
+    rows = side_by_side(*[(lambda e=e, p=p: export_one(e, p)) for e, p in sources.items()])
     schema = T.StructType([T.StructField("export", T.StringType()),
                            T.StructField("rows", T.LongType())])
     return spark.createDataFrame(rows, schema)
@@ -145,13 +163,21 @@ def downstream_stages(spark: SparkSession, root: str, export_root: str | None =
     stored: dict[str, str] = {}
     sales = read_sales(spark, root)
     extra = StageResult()
-    kpi = kpi_stage(spark, root)
-    inv = inventory_stage(spark, root, before, after)
-    seg = segmentation_stage(spark, root)
-    store(kpi.reported["ticket_stats"], root, "ticket_stats", extra)
-    store(kpi.reported["segment_summary"], root, "segment_summary", extra)
-    store(kpis.top_countries(sales), root, "top_countries", extra)
-    store(inv.reported["discontinued_products"], root, "discontinued_products", extra)
+    # The three stages read only the stored clean table, so they run side by side.
+    kpi, inv, seg = side_by_side(
+        lambda: kpi_stage(spark, root),
+        lambda: inventory_stage(spark, root, before, after),
+        lambda: segmentation_stage(spark, root),
+    )
+    extras = {
+        "ticket_stats": kpi.reported["ticket_stats"],
+        "segment_summary": kpi.reported["segment_summary"],
+        "top_countries": kpis.top_countries(sales),
+        "discontinued_products": inv.reported["discontinued_products"],
+    }
+    side_by_side(*[
+        (lambda df=df, name=name: store(df, root, name, extra)) for name, df in extras.items()
+    ])
     stored.update(kpi.stored)
     stored.update(inv.stored)
     stored.update(seg.stored)
