@@ -85,8 +85,10 @@ def clean_stage(raw: DataFrame, root: str) -> StageResult:
     products by year, incremental restatement of a month).
     """
     result = StageResult()
-    store(cleaning.clean_sales(raw), root, SALES, result, partition_by=("year", "month"))
-    store(cleaning.cleaning_funnel(raw), root, "cleaning_funnel", result)
+    side_by_side(
+        lambda: store(cleaning.clean_sales(raw), root, SALES, result, partition_by=("year", "month")),
+        lambda: store(cleaning.cleaning_funnel(raw), root, "cleaning_funnel", result),
+    )
     return result
 
 
