@@ -1,8 +1,9 @@
-"""Forecast, approximate counts and clustering, checked against brute force.
+"""Forecast, approximate counts, clustering and purchase intervals, checked against brute force.
 
 These results have no closed SQL form (a least-squares fit, sketches, an
-iterative clustering), so each is checked against a direct computation in
-Python over the same small tables, or against the properties it promises.
+iterative clustering) or rest on an identity (consecutive gaps telescope),
+so each is checked against a direct computation in Python over the same
+small tables, or against the properties it promises.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from conftest import ODD, SMALL
 from tillroll import jobs
-from tillroll.operators import approx, clustering, customers, forecast
+from tillroll.operators import approx, clustering, customers, forecast, retention
 
 
 @pytest.fixture(scope="module", params=[SMALL, ODD], ids=["sf0.001", "odd"])
@@ -113,3 +114,23 @@ def test_kmeans_clusters_are_settled_and_ordered(spark, folder):
     again = {r.customer_id: r.cluster
              for r in clustering.rfm_kmeans_clusters(rfm).select("customer_id", "cluster").collect()}
     assert again == {r.customer_id: r.cluster for r in rows}
+
+
+def test_mean_purchase_interval_equals_mean_of_consecutive_gaps(spark, folder):
+    sales = jobs.sales_of(spark, folder)
+    times = defaultdict(dict)
+    for r in sales.filter(F.col("invoice_ts").isNotNull()).select("customer_id", "invoice",
+                                                                   "invoice_ts").collect():
+        seen = times[r.customer_id].get(r.invoice)
+        times[r.customer_id][r.invoice] = r.invoice_ts if seen is None else min(seen, r.invoice_ts)
+    got = {r.customer_id: r for r in retention.repeat_purchase_interval(sales).collect()}
+    assert set(got) == set(times)
+    for customer, invoices in times.items():
+        ordered = sorted(invoices.values())
+        gaps = [(b - a).total_seconds() / 86400 for a, b in zip(ordered, ordered[1:])]
+        row = got[customer]
+        assert row.invoices == len(ordered)
+        if gaps:
+            assert math.isclose(row.mean_days_between, sum(gaps) / len(gaps), abs_tol=0.0051)
+        else:
+            assert row.mean_days_between is None

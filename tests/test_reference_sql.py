@@ -68,6 +68,7 @@ CASES = {
     "reactivation_targets_with_vip": customers.REACTIVATION_TARGETS_WITH_VIP_SQL,
     "headline_metrics": customers.HEADLINE_METRICS_SQL,
     "customer_cohort_retention": retention.CUSTOMER_COHORT_RETENTION_SQL,
+    "repeat_purchase_interval": retention.REPEAT_PURCHASE_INTERVAL_SQL,
     "streaming_clean_sales": cleaning.CLEAN_SALES_TABLE_SQL,
     "streaming_late_batch_append": streaming_clean.LATE_APPEND_CLEAN_SALES_SQL,
     "streaming_monthly_cash_flow": sales.MONTHLY_CASH_FLOW_SQL,

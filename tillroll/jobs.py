@@ -304,6 +304,10 @@ def customer_cohort_retention(spark, data_dir):
     return retention.customer_cohort_retention(sales_of(spark, data_dir))
 
 
+def repeat_purchase_interval(spark, data_dir):
+    return retention.repeat_purchase_interval(sales_of(spark, data_dir))
+
+
 def headline_metrics(spark, data_dir):
     sales = sales_of(spark, data_dir)
     typed = customers.customer_types(

@@ -1,4 +1,6 @@
-"""Monthly cohort retention: of the customers who first bought in a month, how many buy again later.
+"""Customer return behaviour: monthly cohort retention and the interval between purchases.
+
+Cohort retention: of the customers who first bought in a month, how many buy again later.
 
 A customer's cohort is the calendar month of their first clean purchase.
 For every cohort and every later month, the result counts the cohort's
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
-from tillroll.functions.exact import count_share_pct
+from tillroll.functions.exact import count_share_pct, div_half_up
 
 
 def _month_index(year, month):
@@ -59,6 +61,35 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(sales: DataFrame) -> DataFrame:
+    """Per customer: invoices, first and last purchase, and mean days between invoices.
+
+    An invoice's time is the earliest time on its lines; lines without a time
+    are left out. The gaps between consecutive invoices sum to last − first,
+    so their mean is (last − first) / (invoices − 1): two aggregates and no
+    ordering of a customer's invoices, which keeps a customer with a large
+    share of all invoices from becoming one long sorted task. The mean is in
+    days, exact from whole seconds and rounded half up to 2 places; null for
+    a customer with a single invoice.
+    """
+    timed = sales.filter(F.col("invoice_ts").isNotNull() & F.col("customer_id").isNotNull())
+    invoices = timed.groupBy("customer_id", "invoice").agg(F.min("invoice_ts").alias("ts"))
+    per_customer = invoices.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.min("ts").alias("first_purchase"),
+        F.max("ts").alias("last_purchase"),
+    )
+    seconds = F.timestamp_diff("SECOND", F.col("first_purchase"), F.col("last_purchase"))
+    gaps = F.col("invoices") - 1
+    return per_customer.select(
+        "customer_id",
+        F.col("invoices").cast("bigint"),
+        "first_purchase",
+        "last_purchase",
+        div_half_up(seconds, F.when(gaps > 0, gaps * F.lit(86400)), 2).alias("mean_days_between"),
+    )
+
+
 # Reference SQL (DuckDB): the same counts written directly over the sales table.
 CUSTOMER_COHORT_RETENTION_SQL = q.with_sales(f"""
 , a AS (SELECT DISTINCT customer_id, year * 12 + month - 1 AS t FROM sales
@@ -70,3 +101,14 @@ SELECT CAST(g.cohort // 12 AS INTEGER) AS cohort_year, CAST(g.cohort % 12 + 1 AS
        CAST(months_since AS INTEGER) AS months_since, customers, cohort_customers,
        {q.count_share_pct('customers', 'cohort_customers', 1)} AS retention_pct
 FROM g JOIN z ON g.cohort = z.cohort""")
+
+REPEAT_PURCHASE_INTERVAL_SQL = q.with_sales(f"""
+, i AS (SELECT customer_id, invoice, MIN(invoice_ts) AS ts FROM sales
+        WHERE invoice_ts IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id, invoice),
+c AS (SELECT customer_id, COUNT(*) AS invoices, MIN(ts) AS first_purchase, MAX(ts) AS last_purchase
+      FROM i GROUP BY customer_id)
+SELECT customer_id, invoices, first_purchase, last_purchase,
+       CASE WHEN invoices > 1 THEN
+         {q.div_half_up("date_diff('second', first_purchase, last_purchase)", '(invoices - 1) * 86400', 2)}
+       END AS mean_days_between
+FROM c""")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.schema import SALES_COLUMNS
 from tillroll.operators import cleaning, clustering, customers, inventory, sales as kpis
-from tillroll.sources.tables import export_csv, read_raw_extract, write_table
+from tillroll.sources.tables import export_csv, path_exists, read_raw_extract, write_table
 
 SALES = "sales"
 SEGMENT_TABLE = "customer_segments"
@@ -214,14 +214,7 @@ def resume_after_stop(spark: SparkSession, root: str, export_root: str | None =
     """
     stored = downstream_stages(spark, root, export_root or table_path(root, "dashboard"))
     funnel = table_path(root, "cleaning_funnel")
-    if _exists(spark, funnel):
+    if path_exists(spark, f"{funnel}/_SUCCESS"):
         stored["cleaning_funnel"] = funnel
     names = [n for n in FULL_RUN_RESULTS if n != SALES]
     return manifest(spark, stored, names)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
