@@ -95,10 +95,14 @@ def clean_stage(raw: DataFrame, root: str) -> StageResult:
 def kpi_stage(spark: SparkSession, root: str) -> StageResult:
     result = StageResult()
     sales = read_sales(spark, root)
-    store(kpis.top_products(sales), root, "top_products", result)
-    store(kpis.country_sales(sales), root, "countries", result)
-    store(kpis.monthly_cash_flow(sales), root, "monthly_cash_flow", result)
-    store(inventory.top_stockout_risk(sales), root, "stockout_alerts", result)
+    outputs = {
+        "top_products": kpis.top_products(sales),
+        "countries": kpis.country_sales(sales),
+        "monthly_cash_flow": kpis.monthly_cash_flow(sales),
+        "stockout_alerts": inventory.top_stockout_risk(sales),
+    }
+    side_by_side(*[(lambda df=df, name=name: store(df, root, name, result))
+                   for name, df in outputs.items()])
     result.reported["ticket_stats"] = kpis.ticket_stats(sales)
     result.reported["segment_summary"] = customers.segment_summary(sales)
     return result
@@ -108,8 +112,10 @@ def inventory_stage(spark: SparkSession, root: str, before: int = 2010,
                     after: int = 2011) -> StageResult:
     result = StageResult()
     sales = read_sales(spark, root)
-    store(inventory.top_rotation(sales), root, "top_rotation", result)
-    store(inventory.top_variability(sales), root, "top_variability", result)
+    side_by_side(
+        lambda: store(inventory.top_rotation(sales), root, "top_rotation", result),
+        lambda: store(inventory.top_variability(sales), root, "top_variability", result),
+    )
     result.reported["segment_counts"] = customers.segment_counts(sales)
     result.reported["top_b2b_customers"] = customers.top_b2b_customers(sales)
     result.reported["discontinued_products"] = inventory.discontinued_products(sales, before, after)
