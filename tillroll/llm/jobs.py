@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import near_duplicates as near
+from tillroll.llm import packing, token_files
+from tillroll.llm.encoding import share_tokenizer
+from tillroll.sources.tables import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,16 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, from shingles of four words."""
     return near.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to Parquet in doc_id order and report position, count and checksum from the files."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, share_tokenizer(spark))
+    return token_files.with_crc32(token_files.read_token_files(spark, path))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 1024 tokens and list the pieces with their checksums."""
+    return token_files.with_crc32(packing.pack(_table(spark, data_dir, "documents"), share_tokenizer(spark))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
