@@ -2,8 +2,9 @@
 
 A byte-level BPE tokenizer never joins a blank before a word to what precedes
 it, so a text's ids are those of its blank-separated pieces in order. Each task
-remembers the ids of the pieces it has met and asks the library for new ones
-only. With any other kind of tokenizer, every text is encoded in one go.
+remembers the ids of the pieces it has met, and of the words and marks within
+them, and asks the library for new ones only. With any other kind of tokenizer,
+every text is encoded in one go.
 """
 
 from __future__ import annotations
@@ -11,56 +12,90 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel units
 
-REMEMBERED = 300_000
-AT_ONCE = 20_000
+REMEMBERED_PIECES = 500_000
+REMEMBERED_WORDS = 700_000
 _BLANK_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _PIECE_END = re.compile(r" (?=\S)")
 
+# The split pattern of byte-level BPE, for the letters and digits of Latin-1; text with other characters is left to the library.
+_LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
+_LATIN = re.compile("[\t\n!-~¡-ÿ]*")
+_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
+
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens in a text are ordinary text."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.definition = definition
         parts = json.loads(definition)
         before = parts.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                          and not before.get("add_prefix_space") and not parts.get("normalizer"))
-        self.known: dict[str, bytes] = {}
+        if self.by_piece:
+            self.of_words = _tokenizer(json.dumps(parts | {"pre_tokenizer": before | {"use_regex": False}, "post_processor": None, "added_tokens": []}))
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    @cached_property
+    def of_texts(self) -> Tokenizer:
+        return _tokenizer(self.definition)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null counts as empty."""
         if not self.by_piece:
-            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+            return self._whole([t or "" for t in texts])
         # A piece stands for itself with a blank before it; a text's first piece has none and is marked by one.
         pieces = [_pieces(t) if t else [] for t in texts]
-        wanted = set().union(*pieces)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(list(wanted.difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-
-    def _learn(self, fresh: list[str]) -> None:
-        for start in range(0, len(fresh), AT_ONCE):
-            part = fresh[start : start + AT_ONCE]
-            found = self.tokenizer.encode([p[1:] if p.startswith(" ") else " " + p for p in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), side="right").tolist()
-            begin = 0
-            for piece, end in zip(part, ends, strict=True):
-                self.known[piece] = ids[4 * begin : 4 * end]
-                begin = end
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        self._learn(set().union(*pieces).difference(self.pieces))
+        return [b"".join(map(self.pieces.__getitem__, p)) for p in pieces]
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.of_texts.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, fresh: set[str]) -> None:
+        plain = [p for p in fresh if _LATIN.fullmatch(p)]
+        other = list(fresh.difference(plain))
+        first = [p for p in other if p.startswith(" ") and _LATIN.fullmatch(p, 1)]
+        other = list(set(other).difference(first))
+        if other:
+            self.pieces.update(zip(other, self._whole([p[1:] if p.startswith(" ") else " " + p for p in other]), strict=True))
+        # Plain pieces hold no blank, so in a joined text a word with a blank begins a piece.
+        words = _WORD.findall(" " + " ".join(plain)) if plain else []
+        of_first = [_WORD.findall(p, 1) for p in first]
+        self._learn_words(list(set(words).union(*of_first).difference(self.words)))
+        at = [i for i, w in enumerate(words) if w[0] == " "]
+        ids = [self.words[w] for w in words]
+        for piece, i, j in zip(plain, at, [*at, len(ids)][1:], strict=True):
+            self.pieces[piece] = ids[i] if j == i + 1 else b"".join(ids[i:j])
+        for piece, parts in zip(first, of_first, strict=True):
+            self.pieces[piece] = b"".join(self.words[w] for w in parts)
+
+    def _learn_words(self, fresh: list[str]) -> None:
+        found = self.of_words.encode(fresh, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(fresh)), side="right")).tolist()
+        for word, start, end in zip(fresh, [0, *ends], ends, strict=False):
+            self.words[word] = ids[start:end]
+
+
+def _tokenizer(definition: str) -> Tokenizer:
+    made = Tokenizer.from_str(definition)
+    made.encode_special_tokens = True
+    return made
 
 
 def _pieces(text: str) -> list[str]:
