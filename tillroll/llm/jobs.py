@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.llm import decontamination, language_id, packing, quality, token_files, toxicity
 from tillroll.llm import near_duplicates as near
-from tillroll.llm import packing, token_files
 from tillroll.llm.encoding import share_tokenizer
 from tillroll.sources.tables import scratch_path
 
@@ -14,6 +15,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _remainder(n: int) -> Column:
+    """A document's share of `n`, by the checksum of its id, to hold some back from learning."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(n))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, from shingles of four words."""
     return near.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
@@ -30,3 +36,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens and list the pieces with their checksums."""
     return token_files.with_crc32(packing.pack(_table(spark, data_dir, "documents"), share_tokenizer(spark))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures and verdict of every document."""
+    docs = _table(spark, data_dir, "documents")
+    return quality.quality_verdicts(docs, quality.learn_references(docs)).select("doc_id", *quality.MEASURES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = _table(spark, data_dir, "documents")
+    prototypes = language_id.learn_prototypes(docs.where(_remainder(3) != 1))
+    return language_id.identify_languages(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), prototypes).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from labels of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_remainder(5) != 0)
+    model = toxicity.learn_toxicity(docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), "text"), model).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold an item of the benchmark, with the item and its place."""
+    return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -60,6 +60,11 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    totals: np.ndarray
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of parts of the texts, such as words without their punctuation."""
+        return _hash_spans(self.totals, starts, ends)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.rows)
@@ -82,13 +87,17 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def _hash_spans(totals: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((totals[ends] - totals[starts]) * _power_table(_STEP_BACK, len(totals))[starts])
+
+
 def split_words(texts: pa.Array) -> Words:
     """Find and hash the words of every text."""
     data, at = text_buffers(texts)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, data)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, data, np.zeros(1, np.uint64))
     inside = _IN_WORD[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -101,8 +110,7 @@ def split_words(texts: pa.Array) -> Words:
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUE[data] * _power_table(_STEP, n), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _power_table(_STEP_BACK, n)[starts])
-    return Words(hashes, np.searchsorted(starts, at), starts, ends, data)
+    return Words(_hash_spans(total, starts, ends), np.searchsorted(starts, at), starts, ends, data, total)
 
 
 def window_hashes(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
