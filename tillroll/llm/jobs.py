@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, packing, quality, token_files, toxicity
+from tillroll.llm import decontamination, language_id, language_model, packing, quality, token_files, toxicity
 from tillroll.llm import near_duplicates as near
 from tillroll.llm.encoding import share_tokenizer
 from tillroll.sources.tables import scratch_path
@@ -63,3 +63,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold an item of the benchmark, with the item and its place."""
     return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by a language model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs, docs.where(_remainder(5) != 1))
+    return scored.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
