@@ -113,13 +113,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         for batch in slices(batches):
             tokens, row = _tokens(batch.column("text"))
             number = _number(known, tokens)
-            before = [np.where(np.concatenate([np.zeros(min(k, len(row)), bool), row[k:] == row[:-k]]), np.roll(number, k), -1) for k in (2, 1)]
+            follows = np.concatenate([[False], row[1:] == row[:-1]])
             total = lambda x, row=row: np.bincount(row, x, minlength=batch.num_rows)
             rare = number < 0
             ends = np.concatenate([[0], np.cumsum(total(rare))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), batch.column("id"), pa.array(total(np.ones(len(row))).astype(np.int64)), pa.array(total(~rare).astype(np.int64)), pa.array(total(own[number])),
-                pa.array(total(trie.score(*before, number, own[number]))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))],
+                pa.array(total(trie.score(number, follows, own[number]))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))],
                 ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -129,23 +129,33 @@ class NgramTrie:
             return cls(dict(parts))
 
     def _children(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Where each word stands among those of its context, or -1. Equal questions are asked once."""
         found = np.full(len(word), -1)
         known = np.flatnonzero((context >= 0) & (word >= 0))
         if len(known):
-            c = context[known]
-            found[known] = self.keys[level].find((c * self.words + word[known]).astype(np.uint64), self.pointers[level][c].astype(np.int64), self.pointers[level][c + 1].astype(np.int64))
+            wanted, which = np.unique(context[known] * self.words + word[known], return_inverse=True)
+            c, of = np.unique(wanted // self.words, return_inverse=True)
+            start, stop = self.pointers[level][c].astype(np.int64), self.pointers[level][c + 1].astype(np.int64)
+            found[known] = self.keys[level].find(wanted.astype(np.uint64), start[of], stop[of])[which]
         return found
 
-    def score(self, first: np.ndarray, second: np.ndarray, word: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """log10 P(word | first second); -1 is a word that the trie doesn't number, `base` the words' own log10 probability."""
+    def score(self, words: np.ndarray, follows: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """log10 probability of each of a run of words after the two before it.
+
+        `words` are numbers, -1 for one that the trie doesn't number; `follows`
+        tells whether a word has the one before it as context, and `base` is its own
+        log10 probability.
+        """
         p = self.parts
-        if not len(p["back0"]):
+        if not len(p["back0"]) or not len(words):
             return base
-        pair = self._children(0, second, word)
-        score = np.where(pair >= 0, p["prob_of0"][p["prob0"][pair]] if len(p["prob0"]) else 0, base + np.where(second >= 0, p["back_of0"][p["back0"][second]], 0))
-        context = self._children(0, first, second)
-        if not len(p["back1"]):
+        before = np.where(follows, np.roll(words, 1), -1)
+        pair = self._children(0, before, words)
+        score = base + np.where(before >= 0, p["back_of0"][p["back0"][before]], 0)
+        if not len(p["prob0"]):
             return score
-        triple = self._children(1, context, word)
+        score = np.where(pair >= 0, p["prob_of0"][p["prob0"][pair]], score)
+        context = np.where(follows, np.roll(pair, 1), -1)
         score = np.where(context >= 0, score + p["back_of1"][p["back1"][context]], score)
+        triple = self._children(1, context, words)
         return np.where(triple >= 0, p["prob_of1"][p["prob1"][triple]], score) if len(p["prob1"]) else score
