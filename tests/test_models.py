@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -27,19 +28,20 @@ def folder(request):
 
 def test_forecast_matches_least_squares_with_zero_months(spark, folder):
     sales = jobs.sales_of(spark, folder)
-    horizon, window = 3, 12
-    got = forecast.monthly_demand_forecast(sales, horizon, window).collect()
+    horizon = 3
+    got = forecast.monthly_demand_forecast(sales, horizon).collect()
     units = defaultdict(float)
     for r in sales.filter(F.col("year").isNotNull()).select("stock_code", "year", "month",
                                                             "quantity").collect():
         units[(r.stock_code, r.year * 12 + r.month - 1)] += r.quantity
-    last = max(t for _, t in units)
+    end = sales.agg(F.max("invoice_ts")).first()[0]
+    last = end.year * 12 + end.month - 1
+    if (end + timedelta(days=1)).month == end.month:
+        last -= 1  # the data ends within this month
     want = {}
     for code in {c for c, _ in units}:
-        months = [t for c, t in units if c == code and t > last - window]
-        if not months:
-            continue
-        ts = np.arange(min(months), last + 1, dtype=float)
+        months = [t for c, t in units if c == code]
+        ts = np.arange(min(*months, last), last + 1, dtype=float)
         ys = np.array([units.get((code, int(t)), 0.0) for t in ts])
         slope, level = (np.polyfit(ts - last, ys, 1) if len(ts) > 1 else (0.0, ys[0]))
         for h in range(1, horizon + 1):

@@ -68,8 +68,17 @@ def _member_means(assigned: DataFrame, dims: int) -> list[list[float]]:
     return [[r[f"c{i}"] for i in range(dims)] for r in rows]
 
 
-def settle(assigned: DataFrame, dims: int = 3, max_rounds: int = 50) -> DataFrame:
-    """Lloyd steps until each row's cluster has the nearest member mean.
+def _is_far(centers: list[list[float]]) -> Column:
+    """Whether a row's own cluster centre is clearly farther than the nearest one."""
+    distances = F.array(*[sum(((F.col("features")[i] - float(v)) ** 2 for i, v in enumerate(c)), F.lit(0.0)) for c in centers])
+    return F.get(distances, F.col("cluster")) > 1.001 * F.array_min(distances) + 1e-9
+
+
+def settle(assigned: DataFrame, dims: int = 3, max_rounds: int = 500) -> DataFrame:
+    """Lloyd steps until no row is clearly nearer to another cluster's member mean.
+
+    Raises an error, rather than return an unsettled clustering, if that takes
+    more than `max_rounds` steps.
 
     Each step aggregates k means (driver sees k rows) and reassigns; the
     layout is checkpointed between steps so lineage stays short.
@@ -78,12 +87,12 @@ def settle(assigned: DataFrame, dims: int = 3, max_rounds: int = 50) -> DataFram
     for _ in range(max_rounds):
         centers = _member_means(current, dims)
         moved = current.withColumn("_next", _nearest(centers))
-        if moved.filter(F.col("_next") != F.col("cluster")).limit(1).count() == 0:
+        if moved.filter(_is_far(centers)).limit(1).count() == 0:
             return current
         current = (
             moved.withColumn("cluster", F.col("_next")).drop("_next").checkpoint(eager=True)
         )
-    return current
+    raise RuntimeError(f"the clusters have not settled within {max_rounds} steps")
 
 
 def renumber_by_monetary(assigned: DataFrame) -> DataFrame:

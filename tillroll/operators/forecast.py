@@ -1,9 +1,10 @@
-"""Monthly demand forecast per product from a linear trend over recent months.
+"""Monthly demand forecast per product from a linear trend over its history.
 
 For each stock code, monthly units form a series over the months from its
-first sale (or the start of the fitting window) to the last month of the
-data; a month without sales counts as zero units. A least-squares line over
-that series is extended `horizon` months ahead, floored at zero.
+first sale to the last complete month of the data; a month without sales
+counts as zero units. A least-squares line over that series is extended
+`horizon` months ahead, floored at zero. A month that the data ends in is not a
+full month of demand: it is left out of the fit and forecast as well.
 
 The months without sales are never materialised: with the month index t and
 units y, the slope and intercept need only n, Σt, Σt², Σy and Σty, and the
@@ -36,8 +37,12 @@ def _sum_squares_range(a: Column, b: Column) -> Column:
     return upto(b) - upto(a - 1)
 
 
-def monthly_demand_forecast(sales: DataFrame, horizon: int = 3, window: int = 12) -> DataFrame:
-    """Units forecast per stock code for each of the `horizon` months after the data.
+def monthly_demand_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
+    """Units forecast per stock code for each of the `horizon` months after the last complete one.
+
+    Every product sold has a forecast; one first sold in the unfinished last
+    month has no history yet and is forecast at zero. If the data holds only
+    that month, it counts as complete.
 
     Columns: stock_code, year, month (the forecast month), horizon (1..h),
     forecast_units, history_months (months in the fit), trend (units per month).
@@ -48,15 +53,18 @@ def monthly_demand_forecast(sales: DataFrame, horizon: int = 3, window: int = 12
         .groupBy("stock_code", "t")
         .agg(F.sum("quantity").cast("double").alias("y"))
     )
-    last = monthly.agg(F.max("t").alias("last_t"))
-    recent = with_one_row(monthly, last).filter(F.col("t") > F.col("last_t") - window)
-    # Index months relative to the last month so the sums stay small.
-    recent = recent.withColumn("s", (F.col("t") - F.col("last_t")).cast("double"))
-    per_code = recent.groupBy("stock_code").agg(
-        F.min("s").alias("a"),
+    month = _month_index(F.year("invoice_ts"), F.month("invoice_ts"))
+    ends = sales.agg(F.min(month).alias("first_t"), F.max(month).alias("end_t"), F.max("invoice_ts").alias("end"))
+    complete = F.to_date("end") == F.last_day("end")
+    last = ends.select(F.greatest("first_t", F.col("end_t") - F.when(complete, 0).otherwise(1)).alias("last_t"))
+    # Index months relative to the last complete month so the sums stay small.
+    indexed = with_one_row(monthly, last).withColumn("s", (F.col("t") - F.col("last_t")).cast("double"))
+    fitted_units = F.when(F.col("s") <= 0, F.col("y")).otherwise(0.0)
+    per_code = indexed.groupBy("stock_code").agg(
+        F.least(F.min("s"), F.lit(0.0)).alias("a"),
         F.first("last_t").alias("last_t"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("s") * F.col("y")).alias("sty"),
+        F.sum(fitted_units).alias("sy"),
+        F.sum(F.col("s") * fitted_units).alias("sty"),
     )
     a, b = F.col("a"), F.lit(0.0)
     n = b - a + 1

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.schema import SALES_COLUMNS
+from tillroll.functions.schema import SALES_COLUMNS, SALES_SCHEMA
 from tillroll.operators import cleaning, clustering, customers, inventory, sales as kpis
 from tillroll.sources.tables import export_csv, path_exists, read_raw_extract, write_table
 
@@ -42,8 +42,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The stored clean table, columns in their usual order."""
-    return spark.read.parquet(table_path(root, SALES)).select(*SALES_COLUMNS)
+    """The stored clean table, columns in their usual order; empty if no line was clean."""
+    return spark.read.schema(SALES_SCHEMA).parquet(table_path(root, SALES)).select(*SALES_COLUMNS)
 
 
 def store(df: DataFrame, root: str, name: str, result: StageResult,
@@ -51,11 +51,19 @@ def store(df: DataFrame, root: str, name: str, result: StageResult,
     result.stored[name] = write_table(df, table_path(root, name), partition_by)
 
 
+def report(outputs: dict[str, DataFrame], root: str, result: StageResult) -> None:
+    """Store tables that a stage reports but doesn't count among its results, under `reports`."""
+    def one(name: str, df: DataFrame) -> None:
+        result.reported[name] = df.sparkSession.read.parquet(write_table(df, table_path(root, f"reports/{name}")))
+
+    side_by_side(*[(lambda name=name, df=df: one(name, df)) for name, df in outputs.items()])
+
+
 def manifest(spark: SparkSession, stored: dict[str, str], names=None) -> DataFrame:
     """(result, rows) for stored tables, counted from what was written."""
     wanted = [(name, path) for name, path in stored.items() if names is None or name in names]
     rows = side_by_side(*[
-        (lambda n=n, p=p: (n, spark.read.parquet(p).count())) for n, p in wanted
+        (lambda n=n, p=p: (n, (spark.read.schema(SALES_SCHEMA) if n == SALES else spark.read).parquet(p).count())) for n, p in wanted
     ])
     schema = T.StructType([T.StructField("result", T.StringType()),
                            T.StructField("rows", T.LongType())])
@@ -82,13 +90,14 @@ def clean_stage(raw: DataFrame, root: str) -> StageResult:
     """Clean the raw lines and store them, partitioned by year and month.
 
     The year/month layout lets later readers prune whole months (lapsed
-    products by year, incremental restatement of a month).
+    products by year, incremental restatement of a month). Rows are dealt by
+    month first, so that each month has files of a good size, not one per task.
+    The clean table comes last: once it is there, the funnel beside it is of the
+    same run, and a stopped flow can go on from both.
     """
     result = StageResult()
-    side_by_side(
-        lambda: store(cleaning.clean_sales(raw), root, SALES, result, partition_by=("year", "month")),
-        lambda: store(cleaning.cleaning_funnel(raw), root, "cleaning_funnel", result),
-    )
+    store(cleaning.cleaning_funnel(raw), root, "cleaning_funnel", result)
+    store(cleaning.clean_sales(raw).hint("rebalance", "year", "month"), root, SALES, result, partition_by=("year", "month"))
     return result
 
 
@@ -103,8 +112,7 @@ def kpi_stage(spark: SparkSession, root: str) -> StageResult:
     }
     side_by_side(*[(lambda df=df, name=name: store(df, root, name, result))
                    for name, df in outputs.items()])
-    result.reported["ticket_stats"] = kpis.ticket_stats(sales)
-    result.reported["segment_summary"] = customers.segment_summary(sales)
+    report({"ticket_stats": kpis.ticket_stats(sales), "segment_summary": customers.segment_summary(sales)}, root, result)
     return result
 
 
@@ -116,9 +124,11 @@ def inventory_stage(spark: SparkSession, root: str, before: int = 2010,
         lambda: store(inventory.top_rotation(sales), root, "top_rotation", result),
         lambda: store(inventory.top_variability(sales), root, "top_variability", result),
     )
-    result.reported["segment_counts"] = customers.segment_counts(sales)
-    result.reported["top_b2b_customers"] = customers.top_b2b_customers(sales)
-    result.reported["discontinued_products"] = inventory.discontinued_products(sales, before, after)
+    report({
+        "segment_counts": customers.segment_counts(sales),
+        "top_b2b_customers": customers.top_b2b_customers(sales),
+        "discontinued_products": inventory.discontinued_products(sales, before, after),
+    }, root, result)
     return result
 
 
@@ -135,10 +145,12 @@ def segmentation_stage(spark: SparkSession, root: str, k: int = 4, seed: int = 4
     sales = read_sales(spark, root)
     store(segment_customers(sales, k, seed), root, SEGMENT_TABLE, result)
     table = spark.read.parquet(result.stored[SEGMENT_TABLE])
-    result.reported["cluster_profile"] = clustering.cluster_profile(table)
-    result.reported["customer_type_distribution"] = customers.customer_type_distribution(table)
-    result.reported["top_vip_customers"] = customers.top_vip_customers(table)
-    result.reported["top_rfm_customers"] = customers.top_rfm_customers(table)
+    report({
+        "cluster_profile": clustering.cluster_profile(table),
+        "customer_type_distribution": customers.customer_type_distribution(table),
+        "top_vip_customers": customers.top_vip_customers(table),
+        "top_rfm_customers": customers.top_rfm_customers(table),
+    }, root, result)
     return result
 
 
@@ -216,11 +228,13 @@ def resume_after_stop(spark: SparkSession, root: str, export_root: str | None =
     """Rerun every stage after cleaning from the stored clean table alone.
 
     Outputs are replaced in full, so partial or stale tables of an earlier
-    attempt disappear; the cleaning funnel is kept if the earlier run stored it.
+    attempt disappear. The cleaning funnel is the one stored before the clean
+    table; without it, the clean table isn't of this flow and an error says so.
     """
-    stored = downstream_stages(spark, root, export_root or table_path(root, "dashboard"))
     funnel = table_path(root, "cleaning_funnel")
-    if path_exists(spark, f"{funnel}/_SUCCESS"):
-        stored["cleaning_funnel"] = funnel
+    if not path_exists(spark, f"{funnel}/_SUCCESS"):
+        raise FileNotFoundError(f"no finished cleaning funnel at {funnel}: run the flow from the raw extract")
+    stored = downstream_stages(spark, root, export_root or table_path(root, "dashboard"))
+    stored["cleaning_funnel"] = funnel
     names = [n for n in FULL_RUN_RESULTS if n != SALES]
     return manifest(spark, stored, names)

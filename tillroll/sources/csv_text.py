@@ -23,7 +23,7 @@ from tillroll.sources.tables import write_table
 _FIELDS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
            "customer_id", "country")
 _STRING_SCHEMA = ", ".join(f"{f} STRING" for f in _FIELDS)
-_QUOTED = r'"([^"]|"")*"'
+_ENCLOSED = r'(^|,)"[^"]*"(?=,|$)'
 _INT = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -32,11 +32,12 @@ _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, ignoring commas inside quoted fields.
 
-    Null when a quote is left unbalanced (the line cannot be split reliably).
+    Null when a field begins with a quote that is never closed (the line cannot be
+    split reliably). A quote within an unquoted field is ordinary text.
     """
-    unquoted = F.regexp_replace(line, _QUOTED, "")
-    commas = F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", ""))
-    return F.when(~unquoted.contains('"'), commas + 1)
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _ENCLOSED, "$1")
+    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
+    return F.when(~unquoted.rlike('(^|,)"'), commas + 1)
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -59,7 +60,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     quantity = F.col("_f.quantity").try_cast("int")
     ts = F.col("_f.invoice_date").try_cast("timestamp_ntz")
     price_ok = f["price"].isNull() | f["price"].rlike(_DECIMAL)
-    cust_ok = f["customer_id"].isNull() | f["customer_id"].rlike(_DECIMAL)
+    customer_id = f["customer_id"].try_cast("decimal(38,6)").try_cast("bigint")
+    cust_ok = f["customer_id"].isNull() | (f["customer_id"].rlike(_DECIMAL) & customer_id.isNotNull())
     well_formed = (
         (F.col("_fields") == 8)
         & f["invoice"].isNotNull()
@@ -82,7 +84,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         ts.alias("invoice_ts"),
         f["price"].try_cast("double").alias("price"),
-        f["customer_id"].try_cast("decimal(38,6)").cast("bigint").alias("customer_id"),
+        customer_id.alias("customer_id"),
         f["country"].alias("country"),
     )
 
@@ -91,13 +93,10 @@ def ingest_csv_lines(spark: SparkSession, lines: DataFrame, parsed_path: str,
                      quarantine_path: str) -> DataFrame:
     """Store well-formed lines as typed rows and the rest in quarantine.
 
-    The parse is laid out once (checkpoint) so the two writes split the same
-    rows; returns the stored, parsed lines.
+    Parsing a line always gives the same result, so the two writes split the
+    same rows; returns the stored, parsed lines.
     """
-    from tillroll.sources.tables import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    parsed = parse_lines(lines).checkpoint(eager=True)
+    parsed = parse_lines(lines)
     good = parsed.filter(F.col("well_formed")).drop("line", "well_formed")
     write_table(good, parsed_path)
     write_table(parsed.filter(~F.col("well_formed")).select("line_no", "line"), quarantine_path)

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.schema import CSV_HEADER, RAW_COLUMNS, RAW_SCHEMA
+from tillroll.functions.schema import CSV_HEADER, RAW_COLUMNS, RAW_SCHEMA, require_columns
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw invoice lines stored as Parquet under the declared raw schema."""
-    df = spark.read.schema(RAW_SCHEMA).parquet(path)
-    return df.select(*RAW_COLUMNS)
+    """Read raw invoice lines stored as Parquet, in the declared types.
+
+    A column that the file lacks is an error naming it. Customer numbers may be
+    stored as whole numbers.
+    """
+    df = spark.read.parquet(path)
+    require_columns(df, RAW_COLUMNS)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:

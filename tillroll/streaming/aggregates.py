@@ -27,14 +27,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.exact import MONEY_SUM
-from tillroll.functions.schema import PRODUCT_KEY
+from tillroll.functions.schema import PRODUCT_KEY, SALES_SCHEMA
 from tillroll.operators import cleaning, customers
 from tillroll.operators import sales as kpis
 from tillroll.streaming.clean import AVAILABLE_NOW, read_raw_stream
-from tillroll.streaming.sinks import batch_partition_writer, latest_values
+from tillroll.streaming.sinks import BATCH, batch_partition_writer, latest_values
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,10 @@ def start_state_stream(spark: SparkSession, spec: StateSpec, source: str, log: s
 
 
 def current_state(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
-    """The current partial sums of every group, from the update log."""
-    return latest_values(spark.read.parquet(log), spec.keys, spec.values)
+    """The current partial sums of every group, from the update log; none if no clean line has arrived."""
+    sums = spark.createDataFrame([], SALES_SCHEMA).groupBy(*spec.keys).agg(*spec.columns()).schema
+    schema = T.StructType([*sums.fields, T.StructField(BATCH, T.LongType())])
+    return latest_values(spark.read.schema(schema).parquet(log), spec.keys, spec.values)
 
 
 def monthly_cash_flow_view(spark: SparkSession, log: str) -> DataFrame:

@@ -48,10 +48,7 @@ def latest_values(log: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]
 
     A streaming aggregation in update mode emits, per micro-batch, the full
     current value of each key it touched. The newest batch's row per key is
-    therefore the key's current value. One shuffle by key; `max_by` keeps a
-    single struct per key, so a hot key costs one row of state per task.
+    therefore the key's current value. One shuffle by key; `max_by` keeps one
+    value per column, so a hot key costs one row of state per task.
     """
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    )
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return log.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
