@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_lines", "late_invoice_lines", "invoice_csv_text")
+TABLES = ("invoice_lines", "late_invoice_lines", "invoice_csv_text", "stock_counts", "product_categories")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

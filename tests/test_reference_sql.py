@@ -11,7 +11,7 @@ import pytest
 from conftest import ODD, SMALL
 from rows import assert_same_rows, duck
 from tillroll import jobs
-from tillroll.operators import cleaning, customers, inventory, reporting, retention, returns, sales
+from tillroll.operators import baskets, cleaning, customers, inventory, reporting, retention, returns, sales, stock
 from tillroll.streaming import clean as streaming_clean
 
 CASES = {
@@ -69,6 +69,12 @@ CASES = {
     "headline_metrics": customers.HEADLINE_METRICS_SQL,
     "customer_cohort_retention": retention.CUSTOMER_COHORT_RETENTION_SQL,
     "repeat_purchase_interval": retention.REPEAT_PURCHASE_INTERVAL_SQL,
+    "category_monthly_sales": sales.CATEGORY_MONTHLY_SALES_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "median_purchase_interval": retention.MEDIAN_PURCHASE_INTERVAL_SQL,
+    "credit_note_matching": returns.CREDIT_NOTE_MATCHING_SQL,
+    "stock_cover_days": stock.STOCK_COVER_DAYS_SQL,
+    "stockout_episodes": stock.STOCKOUT_EPISODES_SQL,
     "streaming_clean_sales": cleaning.CLEAN_SALES_TABLE_SQL,
     "streaming_late_batch_append": streaming_clean.LATE_APPEND_CLEAN_SALES_SQL,
     "streaming_monthly_cash_flow": sales.MONTHLY_CASH_FLOW_SQL,

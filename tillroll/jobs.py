@@ -1,10 +1,12 @@
 """Ready-to-run jobs: each reads the extract from a data folder and returns a DataFrame.
 
 `data_dir` is a folder (any Hadoop-compatible URI) holding the raw extract as
-`invoice_lines.parquet`, the later delivery as `late_invoice_lines.parquet`
-and the CSV export as `invoice_csv_text.parquet`. Jobs that store tables
-write under a fresh folder inside the session's `spark.checkpoint.dir`
-(the cluster's shared folder) and return what they stored, read back.
+`invoice_lines.parquet`, the later delivery as `late_invoice_lines.parquet`,
+the CSV export as `invoice_csv_text.parquet`, stock counts as
+`stock_counts.parquet` and categories as `product_categories.parquet`. Jobs
+that store tables write under a fresh folder inside the session's
+`spark.checkpoint.dir` (the cluster's shared folder) and return what they
+stored, read back.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, clustering, customers, inventory, reporting
-from tillroll.operators import forecast, retention, returns
+from tillroll.operators import baskets, forecast, retention, returns, sql, stock
 from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources import batches, csv_text
@@ -23,6 +25,8 @@ from tillroll.streaming.clean import read_clean_table, run_to_end, start_clean_s
 RAW = "invoice_lines.parquet"
 LATE = "late_invoice_lines.parquet"
 CSV_TEXT = "invoice_csv_text.parquet"
+STOCK = "stock_counts.parquet"
+CATEGORIES = "product_categories.parquet"
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -93,6 +97,16 @@ def ingest_invoice_csv(spark, data_dir):
     return csv_text.ingest_csv_lines(spark, lines, f"{root}/parsed", f"{root}/quarantine")
 
 
+def refresh_sales_with_late_delivery(spark, data_dir):
+    """The stored clean sales, brought up to date from the later delivery."""
+    root = _staged_root(spark, data_dir, "refresh")
+    return batch.refresh_sales(spark, root, read_raw_extract(spark, _path(data_dir, LATE)))
+
+
+def extract_preview(spark, data_dir):
+    return sql.extract_preview(raw_lines(spark, data_dir))
+
+
 def late_batch_revenue_restatement(spark, data_dir):
     return reporting.late_batch_revenue_restatement(
         read_raw_extract(spark, _path(data_dir, RAW)), read_raw_extract(spark, _path(data_dir, LATE))
@@ -110,6 +124,19 @@ def ticket_stats(spark, data_dir):
     return kpis.ticket_stats(sales_of(spark, data_dir))
 
 
+def sales_sql_kpis(spark, data_dir):
+    """KPIs in SQL against the operators, both over the stored clean table."""
+    return sql.sales_sql_kpis(batch.read_sales(spark, _staged_root(spark, data_dir, "sql")))
+
+
+def category_monthly_sales(spark, data_dir):
+    return kpis.category_monthly_sales(sales_of(spark, data_dir), spark.read.parquet(_path(data_dir, CATEGORIES)))
+
+
+def products_bought_together(spark, data_dir):
+    return baskets.products_bought_together(sales_of(spark, data_dir))
+
+
 def total_revenue(spark, data_dir):
     return kpis.total_revenue(sales_of(spark, data_dir))
 
@@ -320,6 +347,29 @@ def approx_rfm_quintile_boundaries(spark, data_dir):
     return approx.approx_rfm_quintile_boundaries(customers.customer_rfm(sales_of(spark, data_dir)))
 
 
+def median_purchase_interval(spark, data_dir):
+    return retention.median_purchase_interval(sales_of(spark, data_dir))
+
+
+def credit_note_matching(spark, data_dir):
+    return returns.credit_note_matching(raw_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stock and demand
+
+
+def stock_cover_days(spark, data_dir):
+    return stock.stock_cover_days(spark.read.parquet(_path(data_dir, STOCK)), sales_of(spark, data_dir))
+
+
+def stockout_episodes(spark, data_dir):
+    return stock.stockout_episodes(spark.read.parquet(_path(data_dir, STOCK)))
+
+
+def demand_forecast_backtest(spark, data_dir):
+    return forecast.demand_forecast_backtest(sales_of(spark, data_dir))
+
+
 # ---------------------------------------------------------------- clustering
 
 
@@ -397,8 +447,10 @@ def dashboard_csv_export(spark, data_dir):
 
 
 def dashboard_series(spark, data_dir):
-    sales = sales_of(spark, data_dir)
-    return reporting.dashboard_series(sales, typed_customers(spark, data_dir))
+    """The dashboard's numbers; its panels share the stored clean table, of which each reads a few columns."""
+    sales = batch.read_sales(spark, _staged_root(spark, data_dir, "series"))
+    typed = customers.customer_types(customers.rfm_quintile_scores(customers.customer_rfm(sales)))
+    return reporting.dashboard_series(sales, typed)
 
 
 # ---------------------------------------------------------------- streaming

@@ -8,7 +8,7 @@ which spreads that customer over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import (
@@ -61,10 +61,10 @@ def segment_summary(sales: DataFrame, threshold: float = 5000) -> DataFrame:
         F.sum("spend").cast(MONEY_SUM).alias("revenue"),
         F.sum("invoices").alias("all_invoices"),
     )
-    totals = grouped.agg(
-        F.sum("revenue").alias("all_revenue"), F.sum("customers").alias("all_customers")
+    every = Window.partitionBy()  # two rows
+    joined = grouped.select(
+        "*", F.sum("revenue").over(every).alias("all_revenue"), F.sum("customers").over(every).alias("all_customers")
     )
-    joined = with_one_row(grouped, totals)
     return joined.select(
         "segment",
         "customers",
@@ -80,10 +80,10 @@ def segment_summary(sales: DataFrame, threshold: float = 5000) -> DataFrame:
 def segment_value_multiple(sales: DataFrame, threshold: float = 5000) -> DataFrame:
     """B2B revenue per customer as a multiple of B2C's, rounded once on exact values."""
     summary = segment_summary(sales, threshold)
-    base = summary.filter(F.col("segment") == B2C).select(
-        F.col("revenue").alias("b_revenue"), F.col("customers").alias("b_customers")
+    retail = F.col("segment") == B2C
+    joined = summary.select(
+        "*", *[F.max(F.when(retail, F.col(c))).over(Window.partitionBy()).alias(f"b_{c}") for c in ("revenue", "customers")]
     )
-    joined = with_one_row(summary, base)
     multiple = div_half_up(
         to_units(F.col("revenue"), 2) * F.col("b_customers"),
         to_units(F.col("b_revenue"), 2) * F.col("customers"),

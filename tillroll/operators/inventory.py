@@ -141,9 +141,15 @@ def product_risk_and_rotation(sales: DataFrame, lines_over: int = 20) -> DataFra
     )
 
 
+def _sold_in(first: int, last: int) -> Column:
+    """Sales of these years, as a range of times that the scan can skip to."""
+    start, stop = (F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz") for year in (first, last + 1))
+    return (F.col("invoice_ts") >= start) & (F.col("invoice_ts") < stop)
+
+
 def products_sold_in_year(sales: DataFrame, year: int = 2010) -> DataFrame:
     """Distinct stock codes with a clean line in the year."""
-    return sales.filter(F.col("year") == year).select("stock_code").distinct()
+    return sales.filter(_sold_in(year, year) & (F.col("year") == year)).select("stock_code").distinct()
 
 
 def discontinued_products(sales: DataFrame, before: int = 2010, after: int = 2011) -> DataFrame:
@@ -153,7 +159,7 @@ def discontinued_products(sales: DataFrame, before: int = 2010, after: int = 201
     years are reduced to two flags (partial aggregation per task).
     """
     flags = (
-        sales.filter(F.col("year").isin(before, after))
+        sales.filter(_sold_in(min(before, after), max(before, after)) & F.col("year").isin(before, after))
         .groupBy("stock_code")
         .agg(
             F.max((F.col("year") == before).cast("int")).alias("_before"),

@@ -16,40 +16,37 @@ from tillroll.functions.exact import MONEY_SUM, line_amount
 from tillroll.functions import sqltext as q
 from tillroll.operators import cleaning, customers, inventory
 from tillroll.operators import sales as kpis
-from tillroll.functions.schema import RAW_COLUMNS
-from tillroll.functions.frames import with_one_row
+from tillroll.functions.schema import PRODUCT_KEY, RAW_COLUMNS
 
 
 def revenue_consistency_check(sales: DataFrame) -> DataFrame:
-    """One row per breakdown: groups, summed revenue, and whether it equals the total."""
-    breakdowns = [
-        ("invoice", kpis.invoice_totals(sales), "ticket"),
-        ("product", kpis.product_sales(sales), "revenue"),
-        ("country", kpis.country_sales(sales), "revenue"),
-        ("month", kpis.monthly_sales(sales), "revenue"),
-        ("customer", customers.customer_totals(sales), "spend"),
-        ("segment", customers.segment_summary(sales), "revenue"),
-    ]
-    parts = [
-        df.agg(
-            F.lit(name).alias("breakdown"),
-            F.count(F.lit(1)).alias("groups"),
-            F.sum(value).cast(MONEY_SUM).alias("revenue"),
-        )
-        for name, df, value in breakdowns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    total = kpis.total_revenue(sales).withColumnRenamed("revenue", "_total")
-    joined = with_one_row(out, total)
-    return joined.select(
+    """One row per breakdown: groups, summed revenue, and whether it equals the total.
+
+    All breakdowns are grouping sets of one pass over the lines.
+    """
+    sets = {
+        "invoice": ["invoice"], "product": [*PRODUCT_KEY], "country": ["country"],
+        "month": ["year", "month"], "customer": ["customer_id"], "total": [],
+    }
+    keys = [k for names in sets.values() for k in names]
+    # Bit i of the grouping id, from the right, is set for a key that a set leaves out.
+    ids = {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in names) for name, names in sets.items()}
+    grouped = sales.groupingSets([[F.col(k) for k in names] for names in sets.values()], *keys).agg(
+        F.grouping_id().alias("_set"), F.sum("amount").alias("_revenue"))
+    # Customers count twice: as customers, and by segment.
+    names = F.array(*[F.when(F.col("_set") == i, F.lit(n)) for n, i in [*ids.items(), ("segment", ids["customer"])]])
+    parts = grouped.filter((F.col("_set") != ids["month"]) | F.col("year").isNotNull()).select(
+        F.explode(F.array_compact(names)).alias("breakdown"), "_revenue")
+    segment = F.when(F.col("breakdown") == "segment", customers.business_segment(F.col("_revenue")))
+    summed = parts.groupBy("breakdown").agg(
+        F.count(F.lit(1)).alias("_rows"), F.size(F.collect_set(segment)).alias("_segments"), F.sum("_revenue").cast(MONEY_SUM).alias("revenue"))
+    total = F.max(F.when(F.col("breakdown") == "total", F.col("revenue"))).over(Window.partitionBy())
+    return summed.select(
         "breakdown",
-        "groups",
+        F.when(F.col("breakdown") == "segment", F.col("_segments")).otherwise(F.col("_rows")).cast("bigint").alias("groups"),
         "revenue",
-        F.coalesce(F.col("revenue") == F.col("_total"),
-                   F.col("revenue").isNull() & F.col("_total").isNull()).alias("matches"),
-    )
+        F.col("revenue").eqNullSafe(total).alias("matches"),
+    ).filter(F.col("breakdown") != "total")
 
 
 def late_batch_revenue_restatement(main: DataFrame, late: DataFrame) -> DataFrame:

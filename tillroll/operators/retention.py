@@ -90,7 +90,34 @@ def repeat_purchase_interval(sales: DataFrame) -> DataFrame:
     )
 
 
+def median_purchase_interval(sales: DataFrame) -> DataFrame:
+    """Per customer: invoices, and the exact median of the days between consecutive ones.
+
+    An invoice counts on the date of its earliest line. The invoices of a customer
+    are reduced to a count per date, so a window over them holds at most one row a
+    calendar day, also for a customer with a large share of all invoices: further
+    invoices on one date are gaps of 0 days, counted and not listed. With an even
+    number of gaps, the median is the mean of the middle two; null for one invoice.
+    """
+    invoices = sales.groupBy("customer_id", "invoice").agg(F.to_date(F.min("invoice_ts")).alias("day"))
+    days = invoices.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff(following, "day")).select(
+        "customer_id", "n",
+        F.posexplode(F.array(F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times")),
+                             F.struct(F.col("gap").alias("days"), F.lit(1).cast("bigint").alias("times")))).alias("part", "gap"))
+    return gaps.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("part") == 0, F.col("n"))).alias("invoices"),
+        F.percentile("gap.days", F.lit(0.5), F.col("gap.times")).alias("median_days"),
+    )
+
+
 # Reference SQL (DuckDB): the same counts written directly over the sales table.
+MEDIAN_PURCHASE_INTERVAL_SQL = q.with_sales("""
+, i AS (SELECT customer_id, invoice, CAST(MIN(invoice_ts) AS DATE) AS day FROM sales GROUP BY customer_id, invoice)
+, g AS (SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM i)
+SELECT customer_id, COUNT(*) AS invoices, quantile_cont(CAST(gap AS DOUBLE), 0.5) AS median_days FROM g GROUP BY customer_id""")
+
 CUSTOMER_COHORT_RETENTION_SQL = q.with_sales(f"""
 , a AS (SELECT DISTINCT customer_id, year * 12 + month - 1 AS t FROM sales
         WHERE year IS NOT NULL AND customer_id IS NOT NULL),

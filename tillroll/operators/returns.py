@@ -1,4 +1,6 @@
-"""Product return rate: units credited back on credit notes against units sold.
+"""Credit notes against sales: return rates per product, and the sale that each credit takes back.
+
+Return rate: units credited back on credit notes against units sold.
 
 Read next to stock-out risk: a product whose demand looks volatile may simply
 be sent back often. Both sides come from the raw lines in one aggregate per
@@ -15,13 +17,13 @@ different description from the sale it reverses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
 from tillroll.functions.exact import count_share_pct
 from tillroll.functions.schema import RAW_COLUMNS, require_columns
-from tillroll.operators.cleaning import failed_rule
+from tillroll.operators.cleaning import failed_rule, keep_clean
 
 
 def product_return_rate(raw: DataFrame, prefix: str = "C") -> DataFrame:
@@ -48,7 +50,70 @@ def product_return_rate(raw: DataFrame, prefix: str = "C") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw view `invoice_lines`.
+def credit_note_matching(raw: DataFrame, prefix: str = "C") -> DataFrame:
+    """The latest sale that each credit line can take back: same customer, product and price, enough units, not later.
+
+    Columns: credit_invoice, stock_code, customer_id, units_returned, credit_ts,
+    sale_invoice, sale_ts and days_to_return, the last three null if no sale fits.
+    Of several sales at that time, the invoice first in code-point order counts.
+    Repeated credit lines stay repeated.
+
+    Credits and sales are never paired. All quantities above a number make up at
+    most 31 ranges whose sizes are powers of two: one for each 0 in its binary
+    form. A sale stands in the ranges that its own 1s name, and a credit looks in
+    each of its ranges for the latest sale before it, with one running window.
+    """
+    same = ("customer_id", "stock_code", "price")
+    customer = F.col("customer_id").cast("bigint").alias("customer_id")
+    bits = F.sequence(F.lit(0), F.lit(30))
+
+    def ranges(number, bit: int, step: int):
+        """(size, place) of the ranges for each binary digit of `number` that equals `bit`."""
+        found = F.filter(bits, lambda b: F.getbit(number, b) == bit)
+        return F.transform(found, lambda b: F.struct(b.alias("size"), (F.call_function("shiftright", number, b) + step).alias("place")))
+
+    credits = (
+        raw.filter(F.col("invoice").startswith(prefix) & (F.col("quantity") < 0))
+        .groupBy(F.col("invoice").alias("credit_invoice"), "stock_code", customer, "price",
+                 (-F.col("quantity").cast("bigint")).alias("units_returned"), F.col("invoice_ts").alias("credit_ts"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    sold = keep_clean(raw, prefix).groupBy(customer, "stock_code", "price", F.col("quantity").cast("bigint").alias("quantity"),
+                                           F.col("invoice_ts").alias("ts")).agg(F.min("invoice").alias("invoice"))
+    credit = F.struct("credit_invoice", "units_returned", "copies")
+    rows = sold.select(*same, "ts", F.lit(None).cast(credits.select(credit).schema[0].dataType).alias("credit"),
+                       F.struct("ts", "invoice").alias("sale"), F.explode(ranges(F.col("quantity"), 1, 0)).alias("range")).unionByName(
+        credits.select(*same, F.col("credit_ts").alias("ts"), credit.alias("credit"),
+                       F.lit(None).cast("struct<ts:timestamp_ntz,invoice:string>").alias("sale"),
+                       F.explode_outer(ranges(F.col("units_returned") - 1, 0, 1)).alias("range")))
+    # At one time, sales come before credits, and the first invoice comes last.
+    earlier = Window.partitionBy(*same, "range").orderBy("ts", F.col("credit").isNotNull(), F.desc("sale.invoice"))
+    latest = rows.withColumn("sale", F.last("sale", ignorenulls=True).over(earlier)).filter("credit IS NOT NULL")
+    age = F.col("ts") - F.col("sale.ts")
+    matched = latest.groupBy(*same, "ts", "credit").agg(
+        F.min(F.when(F.col("sale").isNotNull(), F.struct(age.alias("age"), F.col("sale.invoice").alias("invoice"), F.col("sale.ts").alias("ts")))).alias("sale"))
+    return matched.select(
+        F.col("credit.credit_invoice").alias("credit_invoice"), "stock_code", "customer_id",
+        F.col("credit.units_returned").alias("units_returned"), F.col("ts").alias("credit_ts"),
+        F.col("sale.invoice").alias("sale_invoice"), F.col("sale.ts").alias("sale_ts"),
+        F.datediff(F.to_date("ts"), F.to_date("sale.ts")).alias("days_to_return"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("credit.copies"))).alias("copy"),
+    ).drop("copy")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CREDIT_NOTE_MATCHING_SQL = q.with_sales("""
+, c AS (SELECT row_number() OVER () AS id, * FROM invoice_lines WHERE starts_with(invoice, 'C') AND quantity < 0)
+, m AS (SELECT id, s.invoice AS sale_invoice, s.invoice_ts AS sale_ts
+        FROM c JOIN sales s ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.price = c.price
+          AND s.quantity >= -c.quantity AND s.invoice_ts <= c.invoice_ts
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY s.invoice_ts DESC, s.invoice) = 1)
+SELECT invoice AS credit_invoice, stock_code, CAST(customer_id AS BIGINT) AS customer_id,
+       -CAST(quantity AS BIGINT) AS units_returned, invoice_ts AS credit_ts, sale_invoice, sale_ts,
+       CAST(invoice_ts AS DATE) - CAST(sale_ts AS DATE) AS days_to_return
+FROM c LEFT JOIN m USING (id)""")
+
 PRODUCT_RETURN_RATE_SQL = f"""
 WITH r AS (
   SELECT stock_code, quantity,

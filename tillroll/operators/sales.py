@@ -44,6 +44,11 @@ def with_total(df: DataFrame, value: str, total: str = "total",
     return with_one_row(df, totals)
 
 
+def total_of_few(value: str) -> Column:
+    """The column total over all rows of a table that is short at any scale, such as one row per country."""
+    return F.sum(value).over(Window.partitionBy())
+
+
 def revenue_total(lines: DataFrame, name: str = "all_revenue") -> DataFrame:
     """The sum of the lines' amounts as a one-row table named `name`."""
     return lines.agg(F.sum("amount").cast(MONEY_SUM).alias(name))
@@ -141,7 +146,7 @@ def country_sales(sales: DataFrame) -> DataFrame:
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
     )
-    shared = with_total(grouped, "revenue", "all_revenue", of=revenue_total(sales))
+    shared = grouped.withColumn("all_revenue", total_of_few("revenue"))
     return shared.select(
         "country",
         "revenue",
@@ -166,10 +171,11 @@ def country_value_multiple(sales: DataFrame, baseline: str = "United Kingdom") -
     integers. Null everywhere when the baseline has no clean lines.
     """
     cs = country_sales(sales).select("country", "revenue", "customers", "revenue_per_customer")
-    base = cs.filter(F.col("country") == baseline).select(
-        F.col("revenue").alias("b_revenue"), F.col("customers").alias("b_customers")
+    home = F.col("country") == baseline
+    joined = cs.select(
+        "*",
+        *[F.max(F.when(home, F.col(c))).over(Window.partitionBy()).alias(f"b_{c}") for c in ("revenue", "customers")],
     )
-    joined = with_one_row(cs, base)
     multiple = div_half_up(
         to_units(F.col("revenue"), 2) * F.col("b_customers"),
         to_units(F.col("b_revenue"), 2) * F.col("customers"),
@@ -194,6 +200,27 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def category_monthly_sales(sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """Units and revenue per product category and month, with the share of the month and a seasonality index.
+
+    Products without a category together form the category null. The lines are
+    reduced to one row per product and month before the categories are joined, so a
+    product that sells a lot is one row a month there. revenue_pct is of the
+    month's revenue, seasonality_index of the category's mean month (100).
+    """
+    monthly = sales.groupBy("stock_code", "year", "month").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    grouped = monthly.join(categories.select("stock_code", "category"), "stock_code", "left").groupBy("category", "year", "month").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+    month, category = Window.partitionBy("year", "month"), Window.partitionBy("category")
+    totals = grouped.select("*", F.sum("revenue").over(month).alias("_month"), F.sum("revenue").over(category).alias("_all"),
+                            F.count(F.lit(1)).over(category).alias("_months"))
+    return totals.select(
+        "category", "year", "month", "units", "revenue",
+        money_share_pct(F.col("revenue"), F.col("_month"), 2).alias("revenue_pct"),
+        div_half_up(to_units(F.col("revenue"), 2) * F.lit(100) * F.col("_months"), to_units(F.col("_all"), 2), 2).alias("seasonality_index"),
+    )
+
+
 def growth_and_seasonality(monthly: DataFrame, *partition: str) -> DataFrame:
     """Add growth over the nearest earlier month present, and a seasonality index.
 
@@ -328,7 +355,7 @@ def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
         F.count_distinct("invoice").alias("invoices"),
         F.sum("amount").cast(MONEY_SUM).alias("revenue"),
     )
-    shared = with_total(grouped, "revenue", "all_revenue", of=revenue_total(dated))
+    shared = grouped.withColumn("all_revenue", total_of_few("revenue"))
     return shared.select(
         "day_of_week",
         "hour",
@@ -341,6 +368,15 @@ def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+CATEGORY_MONTHLY_SALES_SQL = q.with_sales(f"""
+, g AS (SELECT category, year, month, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(amount) AS DECIMAL(38,2)) AS revenue
+        FROM sales LEFT JOIN product_categories USING (stock_code) GROUP BY category, year, month)
+, t AS (SELECT *, SUM(revenue) OVER (PARTITION BY year, month) AS of_month, SUM(revenue) OVER (PARTITION BY category) AS of_category,
+               COUNT(*) OVER (PARTITION BY category) AS months FROM g)
+SELECT category, year, month, units, revenue, {q.money_share_pct("revenue", "of_month", 2)} AS revenue_pct,
+       {q.div_half_up(q.units("revenue") + " * 100 * months", q.units("of_category"), 2)} AS seasonality_index
+FROM t""")
+
 INVOICE_TOTALS_SQL = q.with_sales(
     "SELECT invoice, CAST(SUM(amount) AS DECIMAL(38,2)) AS ticket FROM sales GROUP BY invoice"
 )

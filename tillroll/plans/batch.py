@@ -12,13 +12,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillroll.functions.schema import RAW_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from tillroll.operators import cleaning, clustering, customers, inventory, sales as kpis
+from tillroll.sources.csv_text import ingest_csv_lines, read_csv_lines
 from tillroll.sources.tables import export_csv, path_exists, read_raw_extract, write_table
 
 SALES = "sales"
@@ -101,6 +104,32 @@ def clean_stage(raw: DataFrame, root: str) -> StageResult:
     return result
 
 
+def refresh_sales(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
+    """Add the clean lines of a later delivery to the stored clean table, but for those it already has.
+
+    A line is known if all its columns equal those of a stored one. New lines are
+    added as often as the delivery holds them, as further files of their months;
+    what is stored isn't rewritten. The same delivery again adds nothing.
+    """
+    new, stored = cleaning.clean_sales(delivery), read_sales(spark, root)
+    # The other columns follow from these.
+    known = stored.select(*RAW_COLUMNS, "year", "month").distinct()
+    same = [new[c].eqNullSafe(known[c]) for c in (*RAW_COLUMNS, "year", "month")]
+    added = new.join(known, reduce(and_, same), "left_anti")
+    added.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(table_path(root, SALES))
+    return read_sales(spark, root)
+
+
+def sales_from_csv(spark: SparkSession, path: str, root: str) -> StageResult:
+    """From a CSV file with a header, or a folder of its parts, to the stored clean table.
+
+    Malformed lines are kept with their text in the table `quarantine`.
+    """
+    lines, fields = read_csv_lines(spark, path)
+    parsed = ingest_csv_lines(spark, lines, table_path(root, "parsed"), table_path(root, "quarantine"), fields)
+    return clean_stage(parsed, root)
+
+
 def kpi_stage(spark: SparkSession, root: str) -> StageResult:
     result = StageResult()
     sales = read_sales(spark, root)

@@ -15,14 +15,16 @@ well-formed goes to the quarantine table with its number and text.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.schema import CSV_HEADER
 from tillroll.sources.tables import write_table
 
 _FIELDS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price",
            "customer_id", "country")
-_STRING_SCHEMA = ", ".join(f"{f} STRING" for f in _FIELDS)
 _ENCLOSED = r'(^|,)"[^"]*"(?=,|$)'
 _INT = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -44,15 +46,40 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """All data lines, split and typed, with `well_formed` telling which to keep."""
-    body = lines.filter((F.col("line_no") != 0) & (F.col("line") != ""))
+def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """The data lines of a CSV file with a header, and the field that each of its columns fills.
+
+    `path` can be a folder of parts of one file, by name; each may repeat the header.
+    Columns are found by the names in the header; others are ignored.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(F.rtrim("value", F.lit("\r")).alias("line"), "_metadata")
+    first = text.filter("_metadata.file_block_start = 0").select("line", F.monotonically_increasing_id().alias("at"), "_metadata.file_path")
+    header = first.filter("line != ''").agg(F.min_by("line", F.struct("file_path", "at"))).first()[0]
+    if header is None:
+        raise ValueError(f"no header in {path}")
+    names = [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
+    if missing := set(CSV_HEADER).difference(names):
+        raise ValueError(f"the header of {path} lacks {sorted(missing)}")
+    known = dict(zip(CSV_HEADER, _FIELDS, strict=True))
+    return text.filter(F.col("line") != header).select("line"), tuple(known.get(n, f"other_{i}") for i, n in enumerate(names))
+
+
+def parse_lines(lines: DataFrame, fields: tuple[str, ...] = _FIELDS) -> DataFrame:
+    """All data lines, split and typed, with `well_formed` telling which to keep.
+
+    `fields` names the fields in the order of the file. Lines may have a number,
+    `line_no`, which is then kept and is 0 for the header.
+    """
+    number = [c for c in lines.columns if c == "line_no"]
+    body = lines.filter(F.col("line") != "")
+    if number:
+        body = body.filter(F.col("line_no") != 0)
     parsed = body.select(
-        "line_no",
+        *number,
         "line",
         field_count(F.col("line")).alias("_fields"),
         F.from_csv(
-            F.col("line"), _STRING_SCHEMA,
+            F.col("line"), ", ".join(f"{f} STRING" for f in fields),
             {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"},
         ).alias("_f"),
     )
@@ -63,7 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     customer_id = f["customer_id"].try_cast("decimal(38,6)").try_cast("bigint")
     cust_ok = f["customer_id"].isNull() | (f["customer_id"].rlike(_DECIMAL) & customer_id.isNotNull())
     well_formed = (
-        (F.col("_fields") == 8)
+        (F.col("_fields") == len(fields))
         & f["invoice"].isNotNull()
         & f["stock_code"].isNotNull()
         & f["country"].isNotNull()
@@ -75,7 +102,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         & cust_ok
     )
     return parsed.select(
-        "line_no",
+        *number,
         "line",
         F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
         f["invoice"].alias("invoice"),
@@ -90,14 +117,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_csv_lines(spark: SparkSession, lines: DataFrame, parsed_path: str,
-                     quarantine_path: str) -> DataFrame:
+                     quarantine_path: str, fields: tuple[str, ...] = _FIELDS) -> DataFrame:
     """Store well-formed lines as typed rows and the rest in quarantine.
 
     Parsing a line always gives the same result, so the two writes split the
     same rows; returns the stored, parsed lines.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, fields)
     good = parsed.filter(F.col("well_formed")).drop("line", "well_formed")
     write_table(good, parsed_path)
-    write_table(parsed.filter(~F.col("well_formed")).select("line_no", "line"), quarantine_path)
-    return spark.read.parquet(parsed_path)
+    write_table(parsed.filter(~F.col("well_formed")).select(*[c for c in ("line_no", "line") if c in parsed.columns]), quarantine_path)
+    return spark.read.schema(good.schema).parquet(parsed_path)
