@@ -3,7 +3,7 @@
 Cohort retention: of the customers who first bought in a month, how many buy again later.
 
 A customer's cohort is the calendar month of their first clean purchase.
-For every cohort and every later month, the result counts the cohort's
+For every cohort and every later month with such a customer, the result counts the cohort's
 customers who bought in that month and their share of the cohort.
 
 Plan: the lines are first reduced to distinct (customer, active month) pairs
