@@ -162,6 +162,19 @@ def test_language_model_base_scores_and_gain(spark):
     assert all(got[i].score > got[i].base_score + 20 for i in range(150, 160))
 
 
+def test_language_model_knows_rare_ngrams_of_a_large_corpus(spark):
+    """Word pairs that occur twice count among more than a million other words, in any number of parts."""
+    rare = "quince marble lantern orbit velvet"
+    docs = [(1, rare), (2, rare), (3, rare), (4, " ".join(rare.split()[::-1])), *((i, " ".join(words_of(i, 40_000))) for i in range(10, 50))]
+    table = spark.createDataFrame(docs, SCHEMA)
+    learns = F.col("doc_id").isin(1, 2) | (F.col("doc_id") >= 10)
+    got = {r.doc_id: r for r in language_model.score_texts(table, learns).collect()}
+    assert len(got) == len(docs) and got[3].base_score == pytest.approx(got[4].base_score)
+    assert got[3].score > got[4].score + 10
+    apart = {r.doc_id: r for r in language_model.score_texts(table, table.where(learns)).collect()}
+    assert all(apart[i].score == pytest.approx(got[i].score) for i in got)
+
+
 def test_separator_scan_at_any_block_size(spark, tmp_path):
     sizes = [1, 5, 1, 900, 2, 40]
     ids = np.concatenate([np.append(np.arange(1, n), 9999) for n in sizes] + [np.array([4, 4])]).astype("<u4")

@@ -68,5 +68,5 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document by a language model of four fifths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = language_model.score_texts(docs, docs.where(_remainder(5) != 1))
+    scored = language_model.score_texts(docs, _remainder(5) != 1)
     return scored.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,28 +1,27 @@
 """Scores texts by an n-gram language model learned from a corpus of any size.
 
-Every word is counted exactly. Words and n-grams above a fixed share of the corpus
-go into a trie: at a share of s there are at most 1 / s of them, so it fits any
-task. An n-gram can only be that frequent if its parts are, so longer ones are
-counted among those alone. The counts of all rarer words stay a table, and their
-occurrences are joined with it.
+Every word, pair and triple of words is counted exactly, from one occurrence on,
+whatever the size of the corpus. Texts are dealt into parts of bounded size. A part
+sends each different n-gram once, with its count, to the shard that its hash belongs
+to; the shard adds up the counts of all parts and sends the sums back. So both the
+parts and the shards grow in number with the corpus, not in size, and a very common
+n-gram is no more work than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.ngram_trie import NgramTrie
-from tillroll.llm.words import Words, constants, slices, split_words
+from tillroll.llm.words import Words, constants, mix, slices, split_words
 
-WORD_SHARE = 2e-7
-NGRAM_SHARE = 2e-6
-COUNTED_AT_ONCE = 4_000_000
+PART_BYTES = 8 << 20
+#: How many occurrences the shorter context's estimate counts for, after one word and after two.
+PRIOR = (1000.0, 3.0)
 END = constants(1, 91)
+_PLACES = constants(5, 53)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,107 +30,142 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.rows[1:], END[0]), np.repeat(np.arange(len(texts)), words.counts() + 1)
 
 
-def _count(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Count keys over all texts, first within tasks, then over all."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in slices(batches):
-            held.append(keys_of(*_tokens(batch.column("text"))))
-            size += len(held[-1])
-            if size >= COUNTED_AT_ONCE:
-                yield _counted(held)
-                held, size = [], 0
-        if size:
-            yield _counted(held)
+def _part_tokens(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    tokens, rows, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for batch in slices(part.to_batches()):
+        found, row = _tokens(batch.column("text"))
+        tokens.append(found)
+        rows.append(row + before)
+        before += batch.num_rows
+    return np.concatenate(tokens), np.concatenate(rows)
+
+
+def _ngrams(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all pairs and then all triples within a text, and the places of their last words."""
+    second, third = np.flatnonzero(row[1:] == row[:-1]) + 1, np.flatnonzero(row[2:] == row[:-2]) + 2
+    a, b, c, d, e = _PLACES
+    pairs = tokens[second - 1] * a + tokens[second] * b
+    triples = tokens[third - 2] * c + tokens[third - 1] * d + tokens[third] * e
+    return mix(np.concatenate([pairs, triples])), second, third
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as the lowest bit of each, then the next bit of each, up to the highest that any needs."""
+    used = int(values.max()).bit_length() if len(values) else 0
+    size = (used + 7) // 8
+    low = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size])
+    return bytes([used]) + np.packbits(np.unpackbits(low, axis=1, bitorder="little").T[:used], axis=1).tobytes()
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    if n and data[0]:
+        bits = np.unpackbits(np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1), axis=1, count=n)
+        low = np.packbits(bits.T, axis=1, bitorder="little")
+        out[:, : low.shape[1]] = low
+    return out.reshape(-1).view("<u8")
 
-def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    keys, n = np.unique(np.concatenate(held), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
+def _starts(shards: int) -> np.ndarray:
+    """The least hash of each shard."""
+    return np.array([(i << 64) // shards for i in range(shards)], np.uint64)
 
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("n") >= least).toArrow()
-    keys, n = (rows.column(c).to_numpy() for c in ("key", "n"))
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], n[order]
 
+def _count_part(shards: int):
+    """The different words and n-grams of a part with their counts in the texts to learn from, a row for each shard."""
+    starts = _starts(shards)
 
-def _number(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the sorted keys, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    def count(key: tuple, part: pa.Table) -> pa.Table:
+        tokens, row = _part_tokens(part)
+        learns = part.column("learns").to_numpy()
+        ngrams, second, third = _ngrams(tokens, row)
+        out = {"shard": np.arange(shards, dtype=np.int32), "part": np.full(shards, key[0].as_py(), np.int32)}
+        for name, keys, of in (("words", tokens, row), ("ngrams", ngrams, row[np.concatenate([second, third])])):
+            (different, _), (learned, n) = (np.unique(x, return_counts=True) for x in (keys, keys[learns[of]]))
+            counts = np.zeros(len(different), np.int64)
+            counts[np.searchsorted(different, learned)] = n
+            at = np.append(np.searchsorted(different, starts), len(different))
+            spans = list(zip(at[:-1], at[1:], strict=True))
+            out[f"n_{name}"] = np.diff(at).astype(np.int32)
+            # Sorted hashes are sent as the steps between them, which have fewer bytes.
+            out[name] = pa.array([_pack(np.diff(different[i:j], prepend=starts[k])) for k, (i, j) in enumerate(spans)], pa.binary())
+            out[f"{name}_counts"] = pa.array([_pack(counts[i:j]) for i, j in spans], pa.binary())
+        return pa.table(out)
 
+    return count
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def _add_up(shard: pa.Table) -> pa.Table:
+    """The sums over all parts, for each part in the order of its own keys; and the shard's number of tokens and of different words.
+
+    Hashes are taken from the shard's least one on, which is as good to tell them apart.
+    """
+    out = {"part": shard.column("part"), "shard": shard.column("shard")}
+    for name in ("words", "ngrams"):
+        sizes = shard.column(f"n_{name}").to_numpy()
+        keys, counts = (np.concatenate([f(_unpack(data, n)) for data, n in zip(shard.column(c).to_pylist(), sizes, strict=True)])
+                        for c, f in ((name, lambda x: np.cumsum(x, dtype=np.uint64)), (f"{name}_counts", lambda x: x)))
+        different, which = np.unique(keys, return_inverse=True)
+        sums = np.bincount(which, counts, minlength=len(different)).astype(np.int64)
+        if name == "words":
+            out |= {"total": np.full(len(sizes), sums.sum()), "distinct": np.full(len(sizes), np.count_nonzero(sums))}
+        out[name] = pa.array([_pack(x) for x in np.split(sums[which], np.cumsum(sizes)[:-1])], pa.binary())
+        out[f"n_{name}"] = sizes
+    return pa.table(out)
+
+
+def _score_part(part: pa.Table, sums: pa.Table) -> pa.Table:
+    """The scores of a part's texts, from the sums that all shards have sent."""
+    sums = sums.sort_by("shard")
+    tokens, row = _part_tokens(part)
+    ngrams, second, third = _ngrams(tokens, row)
+
+    def found(name: str, keys: np.ndarray) -> np.ndarray:
+        which = np.unique(keys, return_inverse=True)[1]
+        return np.concatenate([_unpack(*x) for x in zip(sums.column(name).to_pylist(), sums.column(f"n_{name}").to_numpy(), strict=True)])[which].astype(np.float64)
+
+    words, longer = found("words", tokens), found("ngrams", ngrams)
+    total, distinct = (int(sums.column(c).to_numpy().sum()) for c in ("total", "distinct"))
+    base = (words + 0.5) / (total + 0.5 * (distinct + 1))
+    pairs = np.zeros(len(tokens))
+    pairs[second] = longer[: len(second)]
+    p = base.copy()
+    p[second] = (pairs[second] + PRIOR[0] * p[second]) / (words[second - 1] + PRIOR[0])
+    p[third] = (longer[len(second) :] + PRIOR[1] * p[third]) / (pairs[third - 1] + PRIOR[1])
+    by_text = lambda x: np.bincount(row, x, minlength=part.num_rows)
+    return pa.table({
+        "doc_id": part.column("id"), "n_tokens": by_text(np.ones(len(row))).astype(np.int64), "n_known": by_text(words > 0).astype(np.int64),
+        "train_tokens": np.full(part.num_rows, total), "base_score": by_text(np.log10(base)), "score": by_text(np.log10(p)),
+    }).filter(part.column("scored"))
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text of `docs` by a model of the texts in `training`.
 
+    `training` is a table, or a condition that tells which rows of `docs` to learn
+    from; then every text is read and counted only once.
+
     Returns doc_id, n_tokens (words and one end), n_known (those that occur in
     training), train_tokens, base_score (log10 probability by smoothed word
     frequencies) and score (by the n-gram model). A null or empty text is its end
     alone. Rows that repeat an id get the scores of their own texts. Without
     training texts, all tokens are unknown and equally likely.
+
+    The probability of a word after others is its share of what followed them in
+    training, drawn towards its probability after one word less. It sums to 1 over
+    all words.
     """
-    spark = docs.sparkSession
-    corpus = training.select(F.col(text_col).alias("text"))
-    counts = _count(corpus, lambda tokens, _: tokens).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    size = total + 0.5 * (distinct + 1)
-    words, word_counts = _frequent(counts, max(2, int(np.ceil(total * WORD_SHARE))))
-    least = max(2, int(np.ceil(total * NGRAM_SHARE)))
-    n = max(1, len(words))
-    shared = spark.sparkContext.broadcast((words, word_counts))
-
-    def pair_keys(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-        known, found = shared.value
-        number = _number(known, tokens)
-        often = (number >= 0) & (found[number] >= least) if len(known) else number >= 0
-        at = np.flatnonzero(often[:-1] & often[1:] & (row[:-1] == row[1:]))
-        return number[at] * n + number[at + 1]
-
-    pairs, pair_counts = _frequent(_count(corpus, pair_keys), least)
-    shared_pairs = spark.sparkContext.broadcast(pairs)
-
-    def triple_keys(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-        number = _number(shared.value[0], tokens)
-        ok = (number[:-1] >= 0) & (number[1:] >= 0) & (row[:-1] == row[1:])
-        pair = np.where(ok, _number(shared_pairs.value, np.where(ok, number[:-1] * n + number[1:], 0).astype(np.uint64)), -1)
-        at = np.flatnonzero((pair[:-1] >= 0) & (pair[1:] >= 0))
-        return pair[at] * n + number[at + 2]
-
-    triples, triple_counts = _frequent(_count(corpus, triple_keys), least)
-    trie = NgramTrie.build((word_counts + 0.5) / size, word_counts, pairs.astype(np.int64), pair_counts, triples.astype(np.int64), triple_counts)
-    model = spark.sparkContext.broadcast(trie.to_bytes())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, (known, found) = NgramTrie.open(model.value), shared.value
-        own = np.append(np.log10((found + 0.5) / size), 0.0)  # the last is for rarer words, added later
-        for batch in slices(batches):
-            tokens, row = _tokens(batch.column("text"))
-            number = _number(known, tokens)
-            follows = np.concatenate([[False], row[1:] == row[:-1]])
-            total = lambda x, row=row: np.bincount(row, x, minlength=batch.num_rows)
-            rare = number < 0
-            ends = np.concatenate([[0], np.cumsum(total(rare))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("row"), batch.column("id"), pa.array(total(np.ones(len(row))).astype(np.int64)), pa.array(total(~rare).astype(np.int64)), pa.array(total(own[number])),
-                pa.array(total(trie.score(number, follows, own[number]))), pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))],
-                ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .mapInArrow(score, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
-    # Each text's rare words are looked up in the table of counts; the text's other sums travel with one extra row.
-    lone = F.array(F.struct(F.lit(None).cast("long").alias("key"), F.lit(0).alias("rare"), "n_tokens", "n_known", "base_score", "score"))
-    each = F.transform("rare", lambda k: F.struct(k.alias("key"), F.lit(1).alias("rare"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"),
-                                                  F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score")))
-    rows = scored.select("row", "id", F.inline(F.concat(lone, each)))
-    own = F.when(F.col("rare") == 1, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(size))).otherwise(0.0)
-    return (rows.join(counts, "key", "left").groupBy("row", "id")
-            .agg(F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                 F.sum(F.col("base_score") + own).alias("base_score"), F.sum(F.col("score") + own).alias("score"))
-            .drop("row").withColumnRenamed("id", "doc_id"))
+    kind = docs.schema[id_col].dataType
+    same = isinstance(training, Column)
+    learns = F.coalesce(training, F.lit(False)) if same else F.lit(False)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learns.alias("learns"), F.lit(True).alias("scored"))
+    if not same:
+        own = F.col(id_col) if id_col in training.columns else F.lit(None)
+        texts = texts.unionByName(training.select(own.cast(kind).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("learns"), F.lit(False).alias("scored")))
+    n = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    parts = texts.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "part")
+    blobs = "n_words int, words binary, {}n_ngrams int, ngrams binary{}"
+    sent = parts.groupBy("part").applyInArrow(_count_part(n), "shard int, part int, " + blobs.format("words_counts binary, ", ", ngrams_counts binary"))
+    sums = sent.groupBy("shard").applyInArrow(_add_up, "part int, shard int, total long, distinct long, " + blobs.format("", "")).repartition(n, "part")
+    return parts.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
+        _score_part, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
