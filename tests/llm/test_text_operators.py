@@ -110,6 +110,15 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.quality_verdicts(empty, quality.learn_references(empty)).count() == 0
 
 
+def test_one_common_word_does_not_stand_for_all_others(spark):
+    stops = "the of and to in is that it for was".split()
+    texts = [" ".join(f"{w} {random.Random(w).choice(stops)}" if k % 2 else w for k, w in enumerate(words_of(i, 300, "klmnprstuvz"))) for i in range(31)]
+    texts[30] = re.sub(rf"\b({'|'.join(stops)})\b", "the", texts[30])
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    got = {r.doc_id: r for r in quality.quality_verdicts(docs, quality.learn_references(docs)).collect()}
+    assert not got[30].base_failed and [i for i in sorted(got) if not got[i].kept] == [30]
+
+
 def test_languages_are_told_apart(spark):
     docs = [(i, "ab" if i % 2 else "xy", " ".join(words_of(i, 60, "abcdefg" if i % 2 else "uvwxyzg"))) for i in range(40)]
     table = spark.createDataFrame([*docs, (90, None, None), (91, None, "12 ?!")], "doc_id long, lang string, text string")

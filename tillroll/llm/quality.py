@@ -2,7 +2,7 @@
 
 Beside two base rules (too few words, mostly repeated passages), a document is
 judged by how far it diverges from natural text: its histogram of character
-classes, and its histogram of common words, are compared with those of each
+classes, and its histogram of single common words, are compared with those of each
 language by the Jensen-Shannon distance (base 2, 0 to 1). A document stays if
 they are near those of one language. The references are learned from all
 documents that name a language and aren't too short to judge.
@@ -30,19 +30,17 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 #: A document fails if one histogram is this far from the language, or if both are clearly off.
 FAR = 0.3
 OFF = 0.2
+#: The same for common words: in a short text, chance alone moves their shares, by a square distance that falls with the number of words.
+FAR_WORDS = 0.2
+CHANCE = 4.5
 
 
 @dataclass(frozen=True)
 class References:
-    """What texts of each language are like: shares of the character classes, and of each language's common words.
-
-    `words` maps a common word to the language that uses it most; both histograms
-    end with a share for all other characters and words.
-    """
+    """What texts of each language are like: shares of the character classes, the last for all others, and of each common word."""
 
     chars: dict[str, list[float]]
-    common: dict[str, list[float]]
-    words: dict[str, str]
+    common: dict[str, dict[str, float]]
 
 
 def _hits(text: Column, pattern: str) -> Column:
@@ -101,27 +99,25 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
       .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))))
 
 
-def _word_shares(words: Column, owner: dict[str, str], languages: list[str]) -> Column:
-    """Shares of each language's common words among the words, and of all others."""
-    total = F.greatest(F.size("_words"), F.lit(1))
+def _word_counts(text: Column, words: list[str]) -> Column:
+    """How often each of `words` stands in a text that has two spaces between words, and one at each end."""
+    return F.array(*[(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(f" {w} "), F.lit("")))) / F.lit(len(w.encode()) + 2) for w in words])
 
-    def hits(own: list[str]) -> Column:
-        return F.size(F.filter(words, lambda w: w.isin(own)))
 
-    counts = [hits([w for w, of in owner.items() if of == language]) for language in languages]
-    return F.array(*[c / total for c in [*counts, F.size("_words") - sum(counts[1:], counts[0])]])
+def _word_shares(counts: Column, words: list[str], own: dict[str, float]) -> Column:
+    """Shares of a language's own common words among the text's words, and of all others."""
+    total = F.greatest("n_words", F.lit(1))
+    shares = F.array(*[F.get(counts, F.lit(words.index(w))) / total for w in own])
+    return F.concat(shares, F.array(F.lit(1.0) - F.aggregate(shares, F.lit(0.0), lambda x, y: x + y)))
 
 
 def _distance(shares: Column, reference: list[float]) -> Column:
     """Jensen-Shannon distance of a histogram from a reference; both sum to 1."""
-    def part(p: Column, m: Column) -> Column:
-        return F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    total = F.lit(0.0)
-    for i, r in enumerate(reference):
-        p, q = F.get(shares, F.lit(i)), F.lit(float(r))
-        total = total + part(p, (p + q) / 2) + part(q, (p + q) / 2)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+    parts = F.zip_with(shares, F.array(*[F.lit(float(r)) for r in reference]), lambda p, q: part(p, q) + part(q, p))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda x, y: x + y) / 2, F.lit(0.0)))
 
 
 def _settled(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -151,12 +147,7 @@ def learn_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     words = named.select("lang", F.explode(F.split("text", WORD_GAP)).alias("w"))
     tops = {r["lang"]: {x["item"]: x["count"] / r["n"] for x in r["top"] if x["item"]} for r in words.groupBy("lang").agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k(w, {COMMON_WORDS}, {TRACKED_WORDS})").alias("top")).collect()}
-    owner = {w: max(tops, key=lambda of: (tops[of].get(w, 0), of)) for top in tops.values() for w in top}
-    common = {}
-    for language, top in tops.items():
-        shares = [sum(share for w, share in top.items() if owner[w] == of) for of in sorted(tops)]
-        common[language] = [*shares, max(0.0, 1 - sum(shares))]
-    return References(chars, common, owner)
+    return References(chars, tops)
 
 
 def quality_verdicts(docs: DataFrame, references: References, text_col: str = "text") -> DataFrame:
@@ -171,13 +162,19 @@ def quality_verdicts(docs: DataFrame, references: References, text_col: str = "t
     languages = sorted(references.common)
     out = text_measures(docs, text_col)
     if languages:
-        out = out.withColumn("_common", F.filter("_words", lambda w: w.isin(list(references.words))))
-        out = out.withColumn("_kinds", _word_shares(F.col("_common"), references.words, languages))
-        near = [F.struct(_distance(F.col("_chars"), references.chars[x]).alias("c"), _distance(F.col("_kinds"), references.common[x]).alias("w")) for x in languages]
+        common = sorted({w for own in references.common.values() for w in own})
+        out = out.withColumn("_common", F.concat(F.lit(" "), F.array_join(F.filter("_words", lambda w: w.isin(common)), "  "), F.lit(" ")))
+        out = out.withColumn("_counts", _word_counts(F.col("_common"), common))
+        near = []
+        for language in languages:
+            own = references.common[language]
+            shares = _word_shares(F.col("_counts"), common, own)
+            near.append(F.struct(_distance(F.col("_chars"), references.chars[language]).alias("c"), _distance(shares, [*own.values(), max(0.0, 1 - sum(own.values()))]).alias("w")))
         out = (out.withColumn("_near", F.array_min(F.transform(F.array(*near), lambda d: F.struct((d["c"] + d["w"]).alias("s"), d["c"].alias("c"), d["w"].alias("w")))))
-               .withColumn("char_distance", F.col("_near.c")).withColumn("word_distance", F.col("_near.w")).drop("_common", "_kinds", "_near"))
+               .withColumn("char_distance", F.col("_near.c")).withColumn("word_distance", F.col("_near.w")).drop("_common", "_counts", "_near"))
     else:
         out = out.withColumn("char_distance", F.lit(0.0)).withColumn("word_distance", F.lit(0.0))
-    distances = F.col("char_distance"), F.col("word_distance")
-    natural = (F.greatest(*distances) <= FAR) & (F.least(*distances) <= OFF)
+    chars, words = F.col("char_distance"), F.col("word_distance")
+    far_words = F.sqrt(F.lit(FAR_WORDS**2) + CHANCE / F.greatest("n_words", F.lit(1)))
+    natural = (chars <= FAR) & (words <= far_words) & (F.least(chars, words) <= OFF)
     return _settled(out.withColumn("kept", ~F.col("base_failed") & natural).drop("_words", "_chars"), MEASURES)
