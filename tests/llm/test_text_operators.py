@@ -148,6 +148,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert decontamination.without_benchmark_items(spark.createDataFrame(docs, SCHEMA), bench.limit(0)).count() == 5
 
 
+def test_benchmark_items_are_found_with_names_first_and_in_part(spark):
+    item = ("Anna has 12 red apples in a basket. Anna gives 5 of the apples to her brother. How many apples are left in the basket?")
+    long = " ".join(words_of(8, 80))
+    docs = [(1, item.replace("Anna", "Ben")), (2, item.replace("brother", "teacher")), (3, " ".join(long.split()[:60])), (4, "Ben has a basket. How many apples are left?")]
+    bench = spark.createDataFrame([(7, item), (8, long)], "item_id long, text string")
+    got = decontamination.find_benchmark_items(spark.createDataFrame(docs, SCHEMA), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (2, 7), (3, 8)]
+
+
 def test_elias_fano_finds_what_it_holds():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 5000))
     made = ngram_trie.EliasFano.of(values)

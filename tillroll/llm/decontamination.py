@@ -1,7 +1,8 @@
 """Find benchmark items in documents, also with their numbers, units and names changed.
 
 Texts are brought to a template: a number, a unit after a number, and a name (a
-capitalised word that begins no sentence) each become a placeholder. Windows of
+capitalised word) each become a placeholder. A capitalised word that begins a
+sentence may be a name or not, so its windows are read both ways. Windows of
 template words are joined by hash with those of the benchmark. Windows that are
 mostly placeholders say nothing and are left out. Along one alignment of an item
 with a document, each slot value of the item must stand for one value of the
@@ -17,13 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import constants, mix, slices, split_words
 
 WINDOW = 5
 LEAST_LITERAL = 3
+#: So many words of an item in a row are a match, however long the item is.
+LONG_RUN = 13
 BITMAP_BITS = 22
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml cl l gal s sec min h hr hrs ms hz khz mhz ghz w kw kwh v a j kj cal kcal pa kpa bar "
          "seconds minutes hours days weeks months years metres meters kilometres kilometers miles feet inches grams kilograms pounds litres liters "
@@ -42,7 +45,7 @@ def _unit_hashes() -> np.ndarray:
 
 
 def template_windows(texts: pa.Array, k: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of `k` template words that have enough literal words.
+    """All windows of `k` template words that have enough literal words, in each of their readings.
 
     Returns each one's text, its place (in words), its hash, and the hashes of the
     values in its slots, with 0 for a literal word, as one row of `k` columns.
@@ -64,28 +67,34 @@ def template_windows(texts: pa.Array, k: int = WINDOW) -> tuple[np.ndarray, np.n
     capital = _CAPITAL[data[starts]] | ((data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     unit = np.zeros(n, bool)
     unit[1:] = number[:-1] & (row[1:] == row[:-1]) & np.isin(plain[1:], _unit_hashes())
-    name = capital & ~begins & ~number & ~unit
-    slot = number | unit | name
-    template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain)))
     size = n - k + 1
-    literal = np.concatenate([[0], np.cumsum(~slot)])
-    at = np.flatnonzero((row[:size] == row[k - 1 :]) & (literal[k:] - literal[:size] >= min(LEAST_LITERAL, k)))
-    hashes = np.zeros(len(at), np.uint64)
-    for i, c in enumerate(constants(k, 41)):
-        hashes += template[at + i] * c
-    values = np.where(slot, plain | np.uint64(1), np.uint64(0))[at[:, None] + np.arange(k)]
-    return row[at], at - words.rows[row[at]], mix(hashes), values
-
-
-def _window_rows(passes: np.ndarray | None, before: str = ""):
+    within = row[:size] == row[k - 1 :]
+    either = capital & begins & ~number & ~unit
+    found = []
+    for name, wanted in ((capital & ~begins & ~number & ~unit, within), (capital & ~number & ~unit, within & _any_of(either, k))):
+        slot = number | unit | name
+        template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain)))
+        literal = np.concatenate([[0], np.cumsum(~slot)])
+        at = np.flatnonzero(wanted & (literal[k:] - literal[:size] >= min(LEAST_LITERAL, k)))
+        hashes = np.zeros(len(at), np.uint64)
+        for i, c in enumerate(constants(k, 41)):
+            hashes += template[at + i] * c
+        values = np.where(slot, plain | np.uint64(1), np.uint64(0))[at[:, None] + np.arange(k)]
+        found.append((row[at], at - words.rows[row[at]], mix(hashes), values))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _any_of(flags: np.ndarray, k: int) -> np.ndarray:
+    """Whether each window of `k` has a flag."""
+    upto = np.concatenate([[0], np.cumsum(flags)])
+    return upto[k:] > upto[:-k]
+
+
+def _window_rows(passes: np.ndarray | None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch.column("text")
-            if before:
-                texts = pa.array([before + (t or "") for t in texts.to_pylist()], pa.string())
-            row, place, hashes, values = template_windows(texts)
-            place = place - bool(before)
-            known = place >= 0
+            row, place, hashes, values = template_windows(batch.column("text"))
+            known = np.ones(len(row), bool)
             if passes is not None:
                 slot = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                 known &= (passes[slot >> 3] >> (slot & 7) & 1).astype(bool)
@@ -98,9 +107,18 @@ def _window_rows(passes: np.ndarray | None, before: str = ""):
     return find
 
 
+def _words_in(places: Column) -> Column:
+    """The places of all words in the windows that begin at `places`, in order."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW - 1)))))
+
+
+def _has_long_run(words: Column) -> Column:
+    return F.exists(F.transform(words, lambda w, i: F.coalesce(F.get(words, i + LONG_RUN - 1) - w == LONG_RUN - 1, F.lit(False))), lambda x: x)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Documents that hold at least `percent` of a benchmark item's windows.
+    """Documents that hold at least `percent` of a benchmark item's words in matching windows, or a long run of them.
 
     Returns (doc_id, item_id, matched, windows, first_word, last_word): how many of
     the item's windows the document holds, how many it has, and where in the
@@ -112,25 +130,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 8
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     schema = "id {}, place int, window long, slots array<long>"
     of_items = schema.format(items.schema["id"].dataType.simpleString())
-    # Within a document, an item's first word may follow an unfinished sentence; both ways to read it are known.
-    known = (items.mapInArrow(_window_rows(None), of_items).unionByName(items.mapInArrow(_window_rows(None, "a "), of_items))
-             .distinct().select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
+    known = (items.mapInArrow(_window_rows(None), of_items).distinct().select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
     bits = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     slot = np.array([r[0] for r in known.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS)).distinct().collect()], np.int64)
     np.bitwise_or.at(bits, slot >> 3, (1 << (slot & 7)).astype(np.uint8))
     found = texts.mapInArrow(_window_rows(bits), schema.format(texts.schema["id"].dataType.simpleString()))
-    sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"), F.size(_words_in(F.collect_set("item_place"))).alias("words"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     aligned = (found.join(known, "window")
                .groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
                .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
                     F.min("place").alias("first_word"), F.max("place").alias("last_word"))
                .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))))
-    return (aligned.groupBy("id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"), F.min("first_word").alias("first_word"),
-                 (F.max("last_word") + WINDOW - 1).alias("last_word"))
-            .join(sizes, "item_id").where(100 * F.col("matched") >= percent * F.col("windows"))
-            .select(F.col("id").alias("doc_id"), "item_id", "matched", "windows", "first_word", "last_word"))
+    matched = (aligned.withColumn("long_run", _has_long_run(_words_in(F.col("places")))).groupBy("id", "item_id")
+               .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"), F.max("long_run").alias("long_run"),
+                    F.min("first_word").alias("first_word"), (F.max("last_word") + WINDOW - 1).alias("last_word")))
+    return (matched.join(sizes, "item_id").where(F.col("long_run") | (100 * F.size(_words_in(F.col("places"))) >= percent * F.col("words")))
+            .select(F.col("id").alias("doc_id"), "item_id", F.size("places").alias("matched"), "windows", "first_word", "last_word"))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
