@@ -34,7 +34,9 @@ def constants(n: int, seed: int) -> np.ndarray:
 _BYTE = np.arange(256)
 _LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE)
 _VALUE = constants(256, 11)[_LOWER]
+CASED = constants(256, 11)  # byte values for words whose case counts
 _IN_WORD = ~np.isin(_BYTE, [9, 10, 11, 12, 13, 32])
+IN_TERM = (_BYTE >= 128) | ((_LOWER >= 97) & (_LOWER <= 122))  # letters and everything beyond ASCII
 _STEP = 0xD1342543DE82EF95
 _STEP_BACK = pow(_STEP, -1, 1 << 64)
 
@@ -91,14 +93,14 @@ def _hash_spans(totals: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((totals[ends] - totals[starts]) * _power_table(_STEP_BACK, len(totals))[starts])
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the words of every text."""
+def split_words(texts: pa.Array, inside_word: np.ndarray = _IN_WORD, values: np.ndarray = _VALUE) -> Words:
+    """Find and hash the words of every text; `inside_word` and `values` say what each byte counts as."""
     data, at = text_buffers(texts)
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(at), np.int64), none, none, data, np.zeros(1, np.uint64))
-    inside = _IN_WORD[data]
+    inside = inside_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = at[:-1][at[:-1] < n]
@@ -109,7 +111,7 @@ def split_words(texts: pa.Array) -> Words:
     last[stops] = inside[stops]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _power_table(_STEP, n), out=total[1:])
+    np.cumsum(values[data] * _power_table(_STEP, n), out=total[1:])
     return Words(_hash_spans(total, starts, ends), np.searchsorted(starts, at), starts, ends, data, total)
 
 
