@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, language_model, packing, quality, token_files, toxicity
+from tillroll.llm import decontamination, language_id, language_model, packing, quality, source_divergence, token_files, toxicity
 from tillroll.llm import near_duplicates as near
 from tillroll.llm.encoding import share_tokenizer
 from tillroll.sources.tables import scratch_path
@@ -70,3 +70,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scored = language_model.score_texts(docs, _remainder(5) != 1)
     return scored.select("doc_id", (_remainder(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their frequent words, and the words that each overuses."""
+    return source_divergence.audit_sources(spark, _table(spark, data_dir, "documents"))

@@ -68,6 +68,13 @@ class Words:
         """Hashes of parts of the texts, such as words without their punctuation."""
         return _hash_spans(self.totals, starts, ends)
 
+    def lower_case(self, which: np.ndarray) -> pa.Array:
+        """The words with these numbers as text, A-Z as a-z."""
+        sizes = self.ends[which] - self.starts[which]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(offsets[-1]) + np.repeat(self.starts[which] - offsets[:-1], sizes)
+        return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_LOWER[self.data[at]].astype(np.uint8)))
+
     def counts(self) -> np.ndarray:
         return np.diff(self.rows)
 
