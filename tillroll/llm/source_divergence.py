@@ -20,14 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import IN_TERM, Words, mix, slices, split_words
+from tillroll.llm.words import CASED, IN_TERM, Words, mix, slices, split_words, text_buffers
 from tillroll.sources.tables import scratch_path
 
 LEAST_DOCUMENTS = 30
-PREFIX_BYTES = (3, 6, 12)
+PREFIX_BYTES = (6, 12)
 BITS = 1 << 26
 BLOCK = 256
 SLICE = 2 << 20
+HELD = 1 << 20
 SCALE = 1_000_000_000
 
 
@@ -179,34 +180,64 @@ def _tally(keys: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return order[at], rows, np.diff(np.append(at, len(keys)))
 
 
+def _text_hashes(texts: pa.Array) -> np.ndarray:
+    _, at = text_buffers(texts)
+    return split_words(texts, values=CASED).span_hashes(at[:-1], at[1:])
+
+
+def _added_up(parts: Iterator[tuple[np.ndarray, pa.RecordBatch]], sums: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    """Add up the columns `sums` of rows with equal keys, as far as HELD rows at a time reach."""
+    held: list[tuple[np.ndarray, pa.RecordBatch]] = []
+
+    def merged() -> tuple[np.ndarray, pa.RecordBatch]:
+        keys, table = np.concatenate([k for k, _ in held]), pa.Table.from_batches([b for _, b in held])
+        order = np.argsort(keys, kind="stable")
+        at = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+        columns = [pa.array(np.add.reduceat(table[c].to_numpy()[order], at)) if c in sums else table[c].combine_chunks().take(pa.array(order[at])) for c in table.column_names]
+        return keys[order[at]], pa.RecordBatch.from_arrays(columns, table.column_names)
+
+    for keys, batch in parts:
+        if not len(keys):
+            continue
+        held.append((keys, batch))
+        if sum(len(k) for k, _ in held) > HELD:
+            held = [merged()]
+            if len(held[0][0]) > HELD // 2:
+                yield held.pop()[1]
+    if held:
+        yield merged()[1]
+
+
 def _prefixes(rows: DataFrame, length: int, known: tuple[int, Broadcast] | None) -> DataFrame:
     """Partial counts of the documents that hold each prefix of up to `length` bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
         for batch in slices(batches, most=SLICE):
             words, langs = split_words(batch.column("text"), IN_TERM), batch.column("lang").dictionary_encode()
             row, lang = words.row_of(), langs.indices.to_numpy()
             alive = _living(words, row, langs, known)
             prefix, row = _prefix_hashes(words, length)[alive], row[alive]
-            first, documents, _ = _tally(prefix ^ mix(lang.astype(np.uint64) + np.uint64(1))[row], row)
-            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[row[first]])), pa.array(prefix[first].view(np.int64)), pa.array(documents)],
-                                             ["lang", "prefix", "documents"])
+            keys = prefix ^ mix(_text_hashes(langs.dictionary) + np.uint64(1))[lang][row]
+            first, documents, _ = _tally(keys, row)
+            yield keys[first], pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[row[first]])), pa.array(prefix[first].view(np.int64)), pa.array(documents)],
+                                                          ["lang", "prefix", "documents"])
 
-    return rows.select("lang", "text").mapInArrow(run, "lang string, prefix long, documents long")
+    return rows.select("lang", "text").mapInArrow(lambda batches: _added_up(count(batches), ("documents",)), "lang string, prefix long, documents long")
 
 
 def _terms(rows: DataFrame, known: tuple[int, Broadcast] | None) -> DataFrame:
     """Partial counts of whole terms by language and source."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
         for batch in slices(batches, most=SLICE):
             words, langs, sources = split_words(batch.column("text"), IN_TERM), batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
-            row, lang, source = words.row_of(), langs.indices.to_numpy().astype(np.int64), sources.indices.to_numpy().astype(np.int64)
+            row, lang, source = words.row_of(), langs.indices.to_numpy(), sources.indices.to_numpy()
             alive = _living(words, row, langs, known)
             row = row[alive]
-            group = mix(((lang << 32) + source + 1).astype(np.uint64))
-            first, documents, n = _tally(words.hashes[alive] ^ group[row], row)
+            group = mix(mix(_text_hashes(langs.dictionary)[lang] + np.uint64(1)) + _text_hashes(sources.dictionary)[source])
+            keys = words.hashes[alive] ^ group[row]
+            first, documents, n = _tally(keys, row)
             of = row[first]
-            yield pa.RecordBatch.from_arrays(
+            yield keys[first], pa.RecordBatch.from_arrays(
                 [langs.dictionary.take(pa.array(lang[of])), sources.dictionary.take(pa.array(source[of])), words.lower_case(alive[first]), pa.array(documents), pa.array(n)],
                 ["lang", "source", "term", "documents", "n"])
 
-    return rows.mapInArrow(run, "lang string, source string, term string, documents long, n long")
+    return rows.mapInArrow(lambda batches: _added_up(count(batches), ("documents", "n")), "lang string, source string, term string, documents long, n long")
