@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.bitmaps import bitmap, held_in
 from tillroll.llm.words import CASED, IN_TERM, Words, mix, slices, split_words, text_buffers
 from tillroll.sources.tables import scratch_path
 
@@ -44,7 +45,8 @@ def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, pref
     known: tuple[int, Broadcast] | None = None
     for length in prefix_bytes:
         frequent = _prefixes(rows, length, known).groupBy("lang", "prefix").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents)
-        known = length, docs.sparkSession.sparkContext.broadcast(_bitmap(frequent, bits))
+        place = F.col("prefix").bitwiseXOR(F.crc32(F.col("lang").cast("binary")))
+        known = length, docs.sparkSession.sparkContext.broadcast(bitmap(frequent, place, bits))
     counts = _terms(rows, known).groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
     # The list holds one entry for each source of the language.
     return (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
@@ -138,29 +140,12 @@ def _differences(batches: Iterator[pa.RecordBatch], absent: dict[str, np.ndarray
 # ---------------------------------------------------------------- counting prefixes and terms
 
 
-def _place(bits: int) -> Column:
-    return F.col("prefix").bitwiseXOR(F.crc32(F.col("lang").cast("binary"))).bitwiseAND(F.lit(bits - 1)) + 1
-
-
-def _bitmap(prefixes: DataFrame, bits: int) -> bytes:
-    """A bit for each (lang, prefix), put together by the executors; the driver gets `bits` bits at most."""
-    place = _place(bits)
-    buckets = prefixes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros(bits // 8, np.uint8)
-    for r in buckets.toLocalIterator():
-        out[(r.bucket - 1) * len(r.bits) : r.bucket * len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return out.tobytes()
-
-
 def _living(words: Words, row: np.ndarray, langs: pa.DictionaryArray, known: tuple[int, Broadcast] | None) -> np.ndarray:
     """The words whose shorter prefix occurs in enough documents of their language."""
     if known is None:
         return np.arange(len(row))
-    bitmap = np.frombuffer(known[1].value, np.uint8)
     checksums = np.array([zlib.crc32(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
-    place = _prefix_hashes(words, known[0]) ^ checksums[langs.indices.to_numpy()][row]
-    place = (place & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
-    return np.flatnonzero(bitmap[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+    return np.flatnonzero(held_in(known[1].value, _prefix_hashes(words, known[0]) ^ checksums[langs.indices.to_numpy()][row]))
 
 
 def _prefix_hashes(words: Words, length: int) -> np.ndarray:
