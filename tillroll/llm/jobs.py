@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language_id, language_model, packing, quality, source_divergence, token_files, toxicity
+from tillroll.llm import decontamination, language_id, language_model, packing, personal_data, quality, source_divergence, token_files, toxicity
 from tillroll.llm import near_duplicates as near
 from tillroll.llm.encoding import share_tokenizer
 from tillroll.sources.tables import scratch_path
@@ -75,3 +75,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sources of each language differ in their frequent words, and the words that each overuses."""
     return source_divergence.audit_sources(spark, _table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document: counts by kind, and where it stands."""
+    return personal_data.summarize_personal_data(personal_data.find_personal_data(_table(spark, data_dir, "documents")))
