@@ -11,7 +11,7 @@ import pytest
 from conftest import ODD, SMALL
 from rows import assert_same_rows, duck
 from tillroll import jobs
-from tillroll.operators import baskets, cleaning, customers, inventory, reporting, retention, returns, sales, stock
+from tillroll.operators import baskets, cleaning, customers, inventory, purchases, reporting, retention, returns, sales, stock
 from tillroll.streaming import clean as streaming_clean
 
 CASES = {
@@ -48,6 +48,8 @@ CASES = {
     "products_sold_in_year": inventory.PRODUCTS_SOLD_IN_YEAR_SQL,
     "discontinued_products": inventory.DISCONTINUED_PRODUCTS_SQL,
     "multi_description_products": inventory.MULTI_DESCRIPTION_PRODUCTS_SQL,
+    "time_to_next_purchase": purchases.TIME_TO_NEXT_PURCHASE_SQL,
+    "buying_spells": purchases.BUYING_SPELLS_SQL,
     "product_return_rate": returns.PRODUCT_RETURN_RATE_SQL,
     "customer_totals": customers.CUSTOMER_TOTALS_SQL,
     "customer_business_segment": customers.CUSTOMER_BUSINESS_SEGMENT_SQL,

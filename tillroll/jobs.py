@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, clustering, customers, inventory, reporting
-from tillroll.operators import baskets, forecast, retention, returns, sql, stock
+from tillroll.operators import baskets, forecast, purchases, retention, returns, sql, stock, tickets
 from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources import batches, csv_text
@@ -355,6 +355,29 @@ def credit_note_matching(spark, data_dir):
     return returns.credit_note_matching(raw_lines(spark, data_dir))
 
 
+def net_sales_after_credits(spark, data_dir):
+    return returns.net_sales_after_credits(raw_lines(spark, data_dir))
+
+
+def time_to_next_purchase(spark, data_dir):
+    return purchases.time_to_next_purchase(sales_of(spark, data_dir))
+
+
+def buying_spells(spark, data_dir):
+    return purchases.buying_spells(sales_of(spark, data_dir))
+
+
+def purchase_sequences(spark, data_dir):
+    return purchases.purchase_sequences(sales_of(spark, data_dir))
+
+
+def typical_tickets_by_segment(spark, data_dir):
+    """Quartiles of the tickets of every twelve months, from stored monthly summaries."""
+    path = scratch_path(spark, "ticket-summaries")
+    write_table(tickets.monthly_ticket_summaries(sales_of(spark, data_dir)), path)
+    return tickets.typical_tickets_by_segment(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- stock and demand
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
-from tillroll.functions.exact import count_share_pct
+from tillroll.functions.exact import MONEY_SUM, PRICE_EXACT, count_share_pct, line_amount
 from tillroll.functions.schema import RAW_COLUMNS, require_columns
 from tillroll.operators.cleaning import failed_rule, keep_clean
 
@@ -101,6 +101,38 @@ def credit_note_matching(raw: DataFrame, prefix: str = "C") -> DataFrame:
     ).drop("copy")
 
 
+def net_sales_after_credits(raw: DataFrame, prefix: str = "C") -> DataFrame:
+    """Monthly revenue before and after credit notes, each sold unit taken back at most once.
+
+    A credit line takes back units of its own customer, product and price: the oldest
+    sold by then that are still there. What it can't take back is lost.
+
+    Credits and sales are never paired. The units taken back are always the oldest
+    ones, so their number says which they are. With c units returned and s sold up to
+    each time, that number is the final c, less the most by which c was ever ahead of
+    s. One running window finds it, over one row for each time that a customer bought
+    or returned a product.
+    """
+    require_columns(raw, RAW_COLUMNS)
+    sold = failed_rule(prefix).isNull()
+    returned = F.coalesce(F.col("invoice").startswith(prefix) & (F.col("quantity") < 0), F.lit(False)) & F.col("customer_id").isNotNull()
+    units = F.col("quantity").cast("bigint")
+    same = ("customer_id", "stock_code", "price")
+    times = raw.filter(sold | returned).groupBy(*same, "invoice_ts").agg(
+        F.sum(F.when(sold, units).otherwise(0)).alias("sold"), F.sum(F.when(returned, -units).otherwise(0)).alias("returned"),
+        F.sum(F.when(sold, line_amount("quantity", "price"))).alias("amount"))
+    product = Window.partitionBy(*same)
+    so_far = product.orderBy("invoice_ts").rowsBetween(Window.unboundedPreceding, 0)
+    running = times.withColumns({"all_sold": F.sum("sold").over(so_far), "all_returned": F.sum("returned").over(so_far)})
+    ahead = F.greatest(F.lit(0), F.max(F.col("all_returned") - F.col("all_sold")).over(product))
+    taken = running.withColumn("taken", F.sum("returned").over(product) - ahead).filter("sold > 0")
+    back = F.greatest(F.lit(0), F.least("sold", F.col("taken") - F.col("all_sold") + F.col("sold")))
+    monthly = taken.withColumn("back", back).groupBy(F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month")).agg(
+        F.sum("amount").cast(MONEY_SUM).alias("revenue"), F.sum("sold").alias("units"), F.sum("back").alias("units_returned"),
+        F.round(F.sum(F.col("back").cast("decimal(10,0)") * F.col("price").cast(PRICE_EXACT)), 2).cast(MONEY_SUM).alias("returned_revenue"))
+    return monthly.withColumn("net_revenue", (F.col("revenue") - F.col("returned_revenue")).cast(MONEY_SUM))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CREDIT_NOTE_MATCHING_SQL = q.with_sales("""
