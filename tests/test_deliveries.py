@@ -10,7 +10,7 @@ from rows import as_multiset, assert_same_rows, duck
 from tillroll import jobs
 from tillroll.functions.sqltext import CLEAN_SALES_SQL
 from tillroll.operators import cleaning, forecast
-from tillroll.plans import batch
+from tillroll.plans import batch, monthly
 
 REFRESHED_SALES_SQL = f"""
 WITH s AS ({CLEAN_SALES_SQL}), d AS ({CLEAN_SALES_SQL.replace("FROM invoice_lines", "FROM late_invoice_lines")}),
@@ -31,6 +31,69 @@ def test_a_delivery_adds_only_new_lines_and_only_once(spark, folder, tmp_path):
     assert_same_rows(batch.refresh_sales(spark, root, late), duck(folder), REFRESHED_SALES_SQL)
 
 
+def stored_kpis(spark, root):
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in ("top_products", "countries", "monthly_cash_flow", "stockout_alerts")}
+    return {name: as_multiset([r.asDict() for r in df.collect()], df.columns) for name, df in tables.items()}
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
+def test_refreshed_kpis_equal_those_of_a_full_run(spark, folder, tmp_path):
+    root, full = str(tmp_path / "refreshed"), str(tmp_path / "full")
+    batch.clean_stage(jobs.raw_lines(spark, folder), root)
+    every = monthly.refresh_kpis(spark, root)
+    assert len(every) == batch.read_sales(spark, root).select("year", "month").distinct().count()
+    late = jobs.read_raw_extract(spark, f"{folder}/{jobs.LATE}").filter("month(invoice_ts) = 11")
+    before = {r.month: r["count"] for r in batch.read_sales(spark, root).groupBy("month").count().collect()}
+    after = {r.month: r["count"] for r in batch.refresh_sales(spark, root, late).groupBy("month").count().collect()}
+    months = monthly.refresh_kpis(spark, root)
+    assert {m for _, m in months} == {m for m in after if after[m] != before.get(m)} == {11}
+    batch.read_sales(spark, root).write.partitionBy("year", "month").parquet(f"{full}/{batch.SALES}")
+    batch.kpi_stage(spark, full)
+    assert stored_kpis(spark, root) == stored_kpis(spark, full)
+    batch.refresh_sales(spark, root, late)
+    assert monthly.refresh_kpis(spark, root) == [] and stored_kpis(spark, root) == stored_kpis(spark, full)
+    numbers = monthly.kpi_numbers(spark, root).collect()
+    assert len({(r.result, r.position, r.metric) for r in numbers}) == len(numbers)
+    first = next(r for r in spark.read.parquet(f"{root}/monthly_cash_flow").orderBy("year", "month").collect())
+    assert {(r.item, r.metric): r.value for r in numbers if r.result == "monthly_cash_flow"}[f"{first.year}-{first.month:02d}", "revenue"] == float(first.revenue)
+
+
+def test_a_stopped_refresh_is_made_good_by_the_next(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    batch.clean_stage(jobs.raw_lines(spark, SMALL), root)
+    monthly.refresh_kpis(spark, root)
+    batch.refresh_sales(spark, root, jobs.read_raw_extract(spark, f"{SMALL}/{jobs.LATE}"))
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(monthly, "_month_sums", lambda tickets: (_ for _ in ()).throw(InterruptedError()))
+        monthly.refresh_kpis(spark, root)
+    assert monthly.refresh_kpis(spark, root) != []
+    refreshed = stored_kpis(spark, root)
+    batch.kpi_stage(spark, root)
+    assert refreshed == stored_kpis(spark, root)
+
+
+@pytest.mark.parametrize("step", ["cleaning_funnel", batch.SALES])
+def test_no_resuming_from_a_half_finished_clean_stage(spark, tmp_path, monkeypatch, step):
+    root = str(tmp_path)
+    raw = jobs.raw_lines(spark, SMALL)
+    with pytest.raises(FileNotFoundError, match="cleaning was not finished"):
+        batch.resume_after_stop(spark, root)
+    batch.clean_stage(raw, root)
+    assert batch.is_clean_finished(spark, root)
+    store = batch.store
+
+    def stopped(df, root, name, *rest, **options):
+        if name == step:
+            raise InterruptedError
+        store(df, root, name, *rest, **options)
+
+    monkeypatch.setattr(batch, "store", stopped)
+    with pytest.raises(InterruptedError):
+        batch.clean_stage(raw, root)
+    with pytest.raises(FileNotFoundError, match="cleaning was not finished"):
+        batch.resume_after_stop(spark, root)
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["sf0.001", "odd"])
 def test_preview_shows_the_first_lines(spark, folder):
     assert_same_rows(jobs.extract_preview(spark, folder), duck(folder), EXTRACT_PREVIEW_SQL)

@@ -16,7 +16,7 @@ from conftest import SMALL
 from rows import as_multiset
 from tillroll import jobs
 from tillroll.plans import batch
-from tillroll.sources.tables import read_csv_export, scratch_path
+from tillroll.sources.tables import path_exists, read_csv_export, scratch_path
 from tillroll.streaming import aggregates as live
 from tillroll.streaming.clean import read_clean_table, run_to_end, start_clean_sales_stream
 
@@ -126,10 +126,17 @@ def test_state_stream_restart_matches_batch_monthly_cash_flow(spark):
 
     _land(staging, files[:1], landing)
     run()
+    live.merge_state(spark, live.MONTHLY, log)  # a single batch can still be replayed
+    assert not path_exists(spark, f"{log}_merged")
     _land(staging, files[1:], landing)
     run()
+    live.merge_state(spark, live.MONTHLY, log)
+    assert path_exists(spark, f"{log}_merged")
     _drop_last_commit(checkpoint)
     run()
+    updates = live._updates(spark, live.MONTHLY, log)
+    assert {r.batch_id for r in updates.select("batch_id").distinct().collect()} == {1, 2}
+    live.merge_state(spark, live.MONTHLY, log)
     got = live.monthly_cash_flow_view(spark, log)
     want = jobs.monthly_cash_flow(spark, SMALL)
     assert got.columns == want.columns

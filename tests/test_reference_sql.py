@@ -48,6 +48,7 @@ CASES = {
     "products_sold_in_year": inventory.PRODUCTS_SOLD_IN_YEAR_SQL,
     "discontinued_products": inventory.DISCONTINUED_PRODUCTS_SQL,
     "multi_description_products": inventory.MULTI_DESCRIPTION_PRODUCTS_SQL,
+    "customer_type_migration": retention.CUSTOMER_TYPE_MIGRATION_SQL,
     "time_to_next_purchase": purchases.TIME_TO_NEXT_PURCHASE_SQL,
     "buying_spells": purchases.BUYING_SPELLS_SQL,
     "product_return_rate": returns.PRODUCT_RETURN_RATE_SQL,

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, cleaning, clustering, customers, inventory, reporting
-from tillroll.operators import baskets, forecast, purchases, retention, returns, sql, stock, tickets
+from tillroll.operators import baskets, forecast, purchases, renamed, retention, returns, sql, stock, tickets, turning_points
 from tillroll.operators import sales as kpis
-from tillroll.plans import batch
+from tillroll.plans import batch, monthly
 from tillroll.sources import batches, csv_text
-from tillroll.sources.tables import read_raw_extract, scratch_path, write_table
+from tillroll.sources.tables import read_raw_extract, read_table, scratch_path, write_table
 from tillroll.streaming import aggregates as live
 from tillroll.streaming.clean import read_clean_table, run_to_end, start_clean_sales_stream
 
@@ -55,7 +55,7 @@ def segments_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_extract_profile(spark, data_dir):
-    return cleaning.raw_extract_profile(spark.read.parquet(_path(data_dir, RAW)))
+    return cleaning.raw_extract_profile(read_table(spark, _path(data_dir, RAW)))
 
 
 def clean_sales_table(spark, data_dir):
@@ -67,7 +67,7 @@ def clean_sales_table(spark, data_dir):
 def rejected_lines(spark, data_dir):
     path = scratch_path(spark, "rejected")
     write_table(cleaning.rejected_lines(raw_lines(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def cleaning_funnel(spark, data_dir):
@@ -88,12 +88,12 @@ def combine_extract_batches(spark, data_dir):
         read_raw_extract(spark, _path(data_dir, RAW)), read_raw_extract(spark, _path(data_dir, LATE))
     )
     write_table(combined, path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def ingest_invoice_csv(spark, data_dir):
     root = scratch_path(spark, "csv-ingest")
-    lines = spark.read.parquet(_path(data_dir, CSV_TEXT))
+    lines = read_table(spark, _path(data_dir, CSV_TEXT))
     return csv_text.ingest_csv_lines(spark, lines, f"{root}/parsed", f"{root}/quarantine")
 
 
@@ -103,6 +103,15 @@ def refresh_sales_with_late_delivery(spark, data_dir):
     return batch.refresh_sales(spark, root, read_raw_extract(spark, _path(data_dir, LATE)))
 
 
+def kpi_refresh_after_delivery(spark, data_dir):
+    """Every number of the stored KPI tables after the later delivery, whose months alone were computed again."""
+    root = _staged_root(spark, data_dir, "kpi-refresh")
+    monthly.refresh_kpis(spark, root)
+    batch.refresh_sales(spark, root, read_raw_extract(spark, _path(data_dir, LATE)))
+    monthly.refresh_kpis(spark, root)
+    return monthly.kpi_numbers(spark, root)
+
+
 def extract_preview(spark, data_dir):
     return sql.extract_preview(raw_lines(spark, data_dir))
 
@@ -130,7 +139,7 @@ def sales_sql_kpis(spark, data_dir):
 
 
 def category_monthly_sales(spark, data_dir):
-    return kpis.category_monthly_sales(sales_of(spark, data_dir), spark.read.parquet(_path(data_dir, CATEGORIES)))
+    return kpis.category_monthly_sales(sales_of(spark, data_dir), read_table(spark, _path(data_dir, CATEGORIES)))
 
 
 def products_bought_together(spark, data_dir):
@@ -336,11 +345,19 @@ def repeat_purchase_interval(spark, data_dir):
 
 
 def headline_metrics(spark, data_dir):
-    sales = sales_of(spark, data_dir)
-    typed = customers.customer_types(
-        customers.rfm_quintile_scores(customers.customer_rfm(sales))
-    )
-    return customers.headline_metrics(sales, typed)
+    return customers.headline_metrics(sales_of(spark, data_dir))
+
+
+def customer_type_migration(spark, data_dir):
+    return retention.customer_type_migration(sales_of(spark, data_dir))
+
+
+def revenue_turning_points(spark, data_dir):
+    return turning_points.revenue_turning_points(sales_of(spark, data_dir))
+
+
+def renamed_products(spark, data_dir):
+    return renamed.renamed_products(sales_of(spark, data_dir))
 
 
 def approx_rfm_quintile_boundaries(spark, data_dir):
@@ -375,18 +392,18 @@ def typical_tickets_by_segment(spark, data_dir):
     """Quartiles of the tickets of every twelve months, from stored monthly summaries."""
     path = scratch_path(spark, "ticket-summaries")
     write_table(tickets.monthly_ticket_summaries(sales_of(spark, data_dir)), path)
-    return tickets.typical_tickets_by_segment(spark.read.parquet(path))
+    return tickets.typical_tickets_by_segment(read_table(spark, path))
 
 
 # ---------------------------------------------------------------- stock and demand
 
 
 def stock_cover_days(spark, data_dir):
-    return stock.stock_cover_days(spark.read.parquet(_path(data_dir, STOCK)), sales_of(spark, data_dir))
+    return stock.stock_cover_days(read_table(spark, _path(data_dir, STOCK)), sales_of(spark, data_dir))
 
 
 def stockout_episodes(spark, data_dir):
-    return stock.stockout_episodes(spark.read.parquet(_path(data_dir, STOCK)))
+    return stock.stockout_episodes(read_table(spark, _path(data_dir, STOCK)))
 
 
 def demand_forecast_backtest(spark, data_dir):
@@ -440,7 +457,7 @@ def inventory_stage(spark, data_dir):
 def segmentation_stage(spark, data_dir):
     root = _staged_root(spark, data_dir, "segmentation")
     result = batch.segmentation_stage(spark, root)
-    return spark.read.parquet(result.stored[batch.SEGMENT_TABLE])
+    return read_table(spark, result.stored[batch.SEGMENT_TABLE])
 
 
 def full_batch_run(spark, data_dir):
@@ -464,9 +481,7 @@ def resume_after_stop(spark, data_dir):
 
 def dashboard_csv_export(spark, data_dir):
     root = _staged_root(spark, data_dir, "dashboard")
-    stored = batch.downstream_stages(spark, root, export_root=None)
-    sources = {e: stored[name] for e, name in batch.DASHBOARD_EXPORTS.items()}
-    return batch.export_dashboard(spark, root, f"{root}/dashboard", sources)
+    return batch.export_dashboard(spark, root, f"{root}/dashboard", batch.store_dashboard_inputs(spark, root))
 
 
 def dashboard_series(spark, data_dir):

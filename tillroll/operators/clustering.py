@@ -44,34 +44,27 @@ def standardized_rfm_features(rfm: DataFrame) -> DataFrame:
     return out.drop(*[f"_m_{c}" for c in FEATURES], *[f"_s_{c}" for c in FEATURES])
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    """Index of the nearest centre (squared Euclidean), ties to the lower index."""
-    f = F.col("features")
-    candidates = []
-    for j, c in enumerate(centers):
-        d2 = sum(((f[i] - F.lit(float(v))) * (f[i] - F.lit(float(v))) for i, v in enumerate(c)),
-                 F.lit(0.0))
-        candidates.append(F.struct(d2.alias("d"), F.lit(j).alias("j")))
-    if len(candidates) == 1:
-        return F.lit(0)
-    return F.least(*candidates)["j"]
-
-
-def _member_means(assigned: DataFrame, dims: int) -> list[list[float]]:
-    """Mean point of each non-empty cluster, indexed by cluster id (k rows)."""
-    rows = (
-        assigned.groupBy("cluster")
-        .agg(*[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dims)])
-        .orderBy("cluster")
-        .collect()
-    )
-    return [[r[f"c{i}"] for i in range(dims)] for r in rows]
+def _distance(center: list[float]) -> Column:
+    """The squared distance of a row's features from a centre."""
+    return sum(((F.col("features")[i] - float(v)) ** 2 for i, v in enumerate(center)), F.lit(0.0))
+
+
+def _nearest(centers: dict[int, list[float]]) -> Column:
+    """Id of the nearest centre; ties go to the lower id."""
+    return F.array_min(F.array(*[F.struct(_distance(c).alias("d"), F.lit(j).alias("j")) for j, c in centers.items()]))["j"]
+
+
+def _member_means(assigned: DataFrame, dims: int) -> dict[int, list[float]]:
+    """Mean point of each cluster that has members, by cluster id (k rows)."""
+    rows = assigned.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dims)]).orderBy("cluster").collect()
+    return {r["cluster"]: [r[f"c{i}"] for i in range(dims)] for r in rows}
 
 
-def _is_far(centers: list[list[float]]) -> Column:
+def _is_far(centers: dict[int, list[float]]) -> Column:
     """Whether a row's own cluster centre is clearly farther than the nearest one."""
-    distances = F.array(*[sum(((F.col("features")[i] - float(v)) ** 2 for i, v in enumerate(c)), F.lit(0.0)) for c in centers])
-    return F.get(distances, F.col("cluster")) > 1.001 * F.array_min(distances) + 1e-9
+    distances = {j: _distance(c) for j, c in centers.items()}
+    own = F.coalesce(*[F.when(F.col("cluster") == j, d) for j, d in distances.items()])
+    return own > 1.001 * F.array_min(F.array(*distances.values())) + 1e-9
 
 
 def settle(assigned: DataFrame, dims: int = 3, max_rounds: int = 500) -> DataFrame:

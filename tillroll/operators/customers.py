@@ -21,7 +21,7 @@ from tillroll.functions.exact import (
 )
 from tillroll.functions import sqltext as q
 from tillroll.operators.ranking import equal_count_tiles
-from tillroll.operators.sales import TICKET_STATS_SQL, ticket_stats, top_k, with_total
+from tillroll.operators.sales import TICKET_STATS_SQL, top_k, with_total
 from tillroll.functions.frames import with_one_row
 
 B2B = "B2B"
@@ -229,28 +229,25 @@ def reactivation_targets(typed: DataFrame, threshold: float = 5000, include_vip:
                  F.col("rfm_score").desc(), F.col("customer_id").asc())
 
 
-def headline_metrics(sales: DataFrame, typed: DataFrame, threshold: float = 5000) -> DataFrame:
-    """The dashboard header: one row of one-row aggregates joined together."""
-    lines = sales.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_distinct("country").alias("countries"),
-    )
-    tickets = ticket_stats(sales).select("avg_ticket")
+def headline_metrics(sales: DataFrame, threshold: float = 5000) -> DataFrame:
+    """The dashboard header in one row: lines, average ticket, B2B and lost customers, countries.
+
+    The lines are read once, into one row per customer, invoice and country, from
+    which every figure follows.
+    """
+    cells = sales.groupBy("customer_id", "invoice", "country").agg(
+        F.sum("amount").cast(MONEY_SUM).alias("amount"), F.count("*").alias("lines"), F.max("invoice_ts").alias("last")).checkpoint()
+    every = cells.agg(
+        F.sum("lines").alias("lines"), F.sum("amount").cast(MONEY_SUM).alias("revenue"), F.count_distinct("invoice").alias("invoices"),
+        F.count_distinct("country").alias("countries"), F.to_date(F.max("last")).alias("as_of"))
+    buyers = with_one_row(cells.groupBy("customer_id").agg(F.sum("amount").alias("monetary"), F.max("last").alias("last")), every.select("as_of"))
+    typed = buyers.withColumn("recency", F.datediff("as_of", F.to_date("last"))).withColumn("customer_type", customer_type())
     kinds = typed.agg(
-        F.count(F.lit(1)).alias("all_customers"),
-        F.count_if(F.col("monetary") > F.lit(threshold)).alias("b2b_customers"),
-        F.count_if(F.col("customer_type") == LOST).alias("lost_customers"),
-    )
-    row = with_one_row(with_one_row(lines, tickets), kinds)
-    return row.select(
-        F.col("clean_rows").cast("bigint"),
-        "avg_ticket",
-        F.col("b2b_customers").cast("bigint"),
-        count_share_pct(F.col("b2b_customers"), F.col("all_customers"), 1).alias("b2b_pct"),
-        F.col("lost_customers").cast("bigint"),
-        count_share_pct(F.col("lost_customers"), F.col("all_customers"), 1).alias("lost_pct"),
-        F.col("countries").cast("bigint"),
-    )
+        F.count("*").alias("customers"), F.count_if(F.col("monetary") > threshold).alias("b2b"), F.count_if(F.col("customer_type") == LOST).alias("lost"))
+    return with_one_row(every, kinds).select(
+        F.coalesce("lines", F.lit(0)).alias("clean_rows"), money_ratio(F.col("revenue"), F.col("invoices"), 2).alias("avg_ticket"),
+        F.col("b2b").alias("b2b_customers"), count_share_pct(F.col("b2b"), F.col("customers"), 1).alias("b2b_pct"),
+        F.col("lost").alias("lost_customers"), count_share_pct(F.col("lost"), F.col("customers"), 1).alias("lost_pct"), "countries")
 
 
 # ---------------------------------------------------------------- reference SQL

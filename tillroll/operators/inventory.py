@@ -44,10 +44,14 @@ def _quantity_spread(sales: DataFrame, lines_over: int) -> DataFrame:
 
 def stockout_risk(sales: DataFrame, lines_over: int = 20) -> DataFrame:
     """Risk from the unrounded coefficient of variation of ordered quantities."""
-    g = _quantity_spread(sales, lines_over)
+    return risk_measures(_quantity_spread(sales, lines_over))
+
+
+def risk_measures(spread: DataFrame) -> DataFrame:
+    """Risk rows from each product's order_lines, _units and sample standard deviation _sd."""
     mean = safe_div(F.col("_units"), F.col("order_lines"))
     c = safe_div(F.col("_sd"), mean)
-    return g.select(
+    return spread.select(
         *PRODUCT_KEY,
         round_double(F.col("_sd"), 2).alias("stddev_units"),
         div_half_up(F.col("_units"), F.col("order_lines"), 2).alias("avg_units"),

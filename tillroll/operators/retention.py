@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
-from tillroll.functions.exact import count_share_pct, div_half_up
+from tillroll.functions.exact import MONEY_SUM, count_share_pct, div_half_up
+from tillroll.functions.frames import with_one_row
+from tillroll.operators.customers import customer_type
 
 
 def _month_index(year, month):
@@ -112,7 +114,41 @@ def median_purchase_interval(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_type_migration(sales: DataFrame) -> DataFrame:
+    """How many customers move between vip, active, at_risk and lost from one month end to the next.
+
+    Columns: year, month, from_type (null for a customer's first month), to_type,
+    customers and spend, their total up to then. The last month ends on the day of the
+    latest sale. A customer has one row per month from the first purchase on, made from
+    the months with purchases, so no line is read twice.
+    """
+    t = _month_index(F.year("invoice_ts"), F.month("invoice_ts"))
+    bought = sales.groupBy("customer_id", t.alias("t")).agg(F.sum("amount").alias("amount"), F.to_date(F.max("invoice_ts")).alias("last"))
+    order = Window.partitionBy("customer_id").orderBy("t")
+    as_of = sales.agg(F.to_date(F.max("invoice_ts")).alias("as_of"))
+    running = with_one_row(bought.select("*", F.sum("amount").over(order).alias("monetary"), (F.lead("t").over(order) - 1).alias("until")), as_of)
+    final = _month_index(F.year("as_of"), F.month("as_of"))
+    monthly = running.withColumn("final", final).withColumn("t", F.explode(F.sequence("t", F.coalesce("until", "final"))))
+    year, month = F.floor(F.col("t") / 12).cast("int"), (F.col("t") % 12 + 1).cast("int")
+    ends = monthly.withColumn("end", F.when(F.col("t") == F.col("final"), F.col("as_of")).otherwise(F.last_day(F.make_date(year, month, F.lit(1)))))
+    typed = ends.withColumn("recency", F.datediff("end", "last")).withColumn("to_type", customer_type())
+    moves = typed.select(year.alias("year"), month.alias("month"), F.lag("to_type").over(order).alias("from_type"), "to_type", "monetary")
+    return moves.groupBy("year", "month", "from_type", "to_type").agg(F.count("*").alias("customers"), F.sum("monetary").cast(MONEY_SUM).alias("spend"))
+
+
 # Reference SQL (DuckDB): the same counts written directly over the sales table.
+CUSTOMER_TYPE_MIGRATION_SQL = q.with_sales("""
+, a AS (SELECT CAST(max(invoice_ts) AS DATE) AS as_of, CAST(min(invoice_ts) AS DATE) AS first FROM sales)
+, e AS (SELECT least(last_day(CAST(m AS DATE)), as_of) AS day
+        FROM (SELECT as_of, unnest(generate_series(date_trunc('month', first), date_trunc('month', as_of), INTERVAL 1 MONTH)) AS m FROM a))
+, c AS (SELECT e.day, customer_id, SUM(amount) AS spend, e.day - CAST(max(invoice_ts) AS DATE) AS recency
+        FROM e JOIN sales ON CAST(invoice_ts AS DATE) <= e.day GROUP BY 1, 2)
+, t AS (SELECT *, CASE WHEN spend > 10000 THEN 'vip' WHEN recency < 30 THEN 'active' WHEN recency < 90 THEN 'at_risk' ELSE 'lost' END AS kind FROM c)
+, m AS (SELECT *, lag(kind) OVER (PARTITION BY customer_id ORDER BY day) AS before FROM t)
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, before AS from_type, kind AS to_type,
+       COUNT(*) AS customers, CAST(SUM(spend) AS DECIMAL(38,2)) AS spend
+FROM m GROUP BY ALL""")
+
 MEDIAN_PURCHASE_INTERVAL_SQL = q.with_sales("""
 , i AS (SELECT customer_id, invoice, CAST(MIN(invoice_ts) AS DATE) AS day FROM sales GROUP BY customer_id, invoice)
 , g AS (SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM i)

@@ -146,6 +146,11 @@ def country_sales(sales: DataFrame) -> DataFrame:
         F.count_distinct("invoice").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),
     )
+    return country_measures(grouped)
+
+
+def country_measures(grouped: DataFrame) -> DataFrame:
+    """Country rows from each country's revenue, customers, invoices and lines."""
     shared = grouped.withColumn("all_revenue", total_of_few("revenue"))
     return shared.select(
         "country",

@@ -13,9 +13,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from tillroll.sources.csv_text import ingest_csv_lines, read_csv_lines
 from tillroll.sources.tables import export_csv, path_exists, read_raw_extract, write_table
 
 SALES = "sales"
+CLEAN_MARK = "clean_stage"
 SEGMENT_TABLE = "customer_segments"
 SEGMENT_COLUMNS = (
     "customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -95,25 +96,44 @@ def clean_stage(raw: DataFrame, root: str) -> StageResult:
     The year/month layout lets later readers prune whole months (lapsed
     products by year, incremental restatement of a month). Rows are dealt by
     month first, so that each month has files of a good size, not one per task.
-    The clean table comes last: once it is there, the funnel beside it is of the
-    same run, and a stopped flow can go on from both.
+    A mark says whether both tables are finished. It is taken back before the first
+    is replaced, so a flow never goes on from half a table or from two runs' tables.
     """
     result = StageResult()
+    _mark_clean(raw.sparkSession, root, finished=False)
     store(cleaning.cleaning_funnel(raw), root, "cleaning_funnel", result)
     store(cleaning.clean_sales(raw).hint("rebalance", "year", "month"), root, SALES, result, partition_by=("year", "month"))
+    _mark_clean(raw.sparkSession, root, finished=True)
     return result
 
 
+def _mark_clean(spark: SparkSession, root: str, finished: bool) -> None:
+    write_table(spark.createDataFrame([(finished,)], "finished boolean").coalesce(1), table_path(root, CLEAN_MARK))
+
+
+def is_clean_finished(spark: SparkSession, root: str) -> bool:
+    """Whether the clean table and its funnel are stored whole and are of one run."""
+    path = table_path(root, CLEAN_MARK)
+    return path_exists(spark, path) and spark.read.schema("finished boolean").parquet(path).filter("finished").count() == 1
+
+
+def in_months(months: list[tuple[int | None, int | None]]) -> Column:
+    """Whether a row's year and month are among `months`, so that only their folders are read."""
+    return reduce(or_, [F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)) for y, m in months], F.lit(False))
+
+
 def refresh_sales(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
     """Add the clean lines of a later delivery to the stored clean table, but for those it already has.
 
     A line is known if all its columns equal those of a stored one. New lines are
     added as often as the delivery holds them, as further files of their months;
-    what is stored isn't rewritten. The same delivery again adds nothing.
+    what is stored isn't rewritten, and of it only the delivery's months are read.
+    The same delivery again adds nothing.
     """
-    new, stored = cleaning.clean_sales(delivery), read_sales(spark, root)
+    new = cleaning.clean_sales(delivery)
+    months = [tuple(r) for r in new.select("year", "month").distinct().collect()]
     # The other columns follow from these.
-    known = stored.select(*RAW_COLUMNS, "year", "month").distinct()
+    known = read_sales(spark, root).filter(in_months(months)).select(*RAW_COLUMNS, "year", "month")
     same = [new[c].eqNullSafe(known[c]) for c in (*RAW_COLUMNS, "year", "month")]
     added = new.join(known, reduce(and_, same), "left_anti")
     added.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(table_path(root, SALES))
@@ -192,6 +212,20 @@ DASHBOARD_EXPORTS = {
 }
 
 
+def store_dashboard_inputs(spark: SparkSession, root: str) -> dict[str, str]:
+    """Compute and store the five dashboard inputs alone, from the stored clean table. Returns export -> path."""
+    sales, result = read_sales(spark, root), StageResult()
+    outputs = {
+        "top_products": kpis.top_products(sales),
+        "top_countries": kpis.top_countries(sales),
+        "monthly_cash_flow": kpis.monthly_cash_flow(sales),
+        SEGMENT_TABLE: segment_customers(sales),
+        "stockout_alerts": inventory.top_stockout_risk(sales),
+    }
+    side_by_side(*[(lambda df=df, name=name: store(df, root, name, result)) for name, df in outputs.items()])
+    return {export: result.stored[name] for export, name in DASHBOARD_EXPORTS.items()}
+
+
 def export_dashboard(spark: SparkSession, root: str, export_root: str,
                      sources: dict[str, str]) -> DataFrame:
     """Write the five dashboard inputs as CSV folders, side by side; return (export, rows)."""
@@ -257,13 +291,11 @@ def resume_after_stop(spark: SparkSession, root: str, export_root: str | None =
     """Rerun every stage after cleaning from the stored clean table alone.
 
     Outputs are replaced in full, so partial or stale tables of an earlier
-    attempt disappear. The cleaning funnel is the one stored before the clean
-    table; without it, the clean table isn't of this flow and an error says so.
+    attempt disappear. If cleaning itself was stopped, an error says so.
     """
-    funnel = table_path(root, "cleaning_funnel")
-    if not path_exists(spark, f"{funnel}/_SUCCESS"):
-        raise FileNotFoundError(f"no finished cleaning funnel at {funnel}: run the flow from the raw extract")
+    if not is_clean_finished(spark, root):
+        raise FileNotFoundError(f"cleaning was not finished at {root}: run the flow from the raw extract")
     stored = downstream_stages(spark, root, export_root or table_path(root, "dashboard"))
-    stored["cleaning_funnel"] = funnel
+    stored["cleaning_funnel"] = table_path(root, "cleaning_funnel")
     names = [n for n in FULL_RUN_RESULTS if n != SALES]
     return manifest(spark, stored, names)

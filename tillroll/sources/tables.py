@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.schema import CSV_HEADER, RAW_COLUMNS, RAW_SCHEMA, require_columns
+from tillroll.functions.schema import RAW_COLUMNS, RAW_SCHEMA, require_columns
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,7 +66,7 @@ def read_raw_extract(spark: SparkSession, path: str) -> DataFrame:
     A column that the file lacks is an error naming it. Customer numbers may be
     stored as whole numbers.
     """
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     require_columns(df, RAW_COLUMNS)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
@@ -80,28 +80,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return path
 
 
-def read_transactions_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a CSV export with a header into raw invoice lines.
-
-    The header names (`Invoice`, ..., `Customer ID`, `Country`) are mapped to
-    the raw columns. Quotes inside quoted fields are doubled (`escape='"'`).
-    Types are declared unless `infer` is set; the customer id is read as a
-    double because exports write it like `14527.0`.
-    """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    if infer:
-        df = reader.option("inferSchema", True).csv(path)
-    else:
-        declared = T.StructType(
-            [T.StructField(h, f.dataType) for h, f in zip(CSV_HEADER, RAW_SCHEMA.fields)]
-        )
-        df = reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").schema(declared).csv(path)
-    renamed = df.withColumnsRenamed(dict(zip(CSV_HEADER, RAW_COLUMNS)))
-    return renamed.select(
-        *[F.col(c).cast(f.dataType).alias(c) for c, f in zip(RAW_COLUMNS, RAW_SCHEMA.fields)]
-    )
-
-
 def export_csv(df: DataFrame, path: str) -> str:
     """Write df as a CSV folder with a header, replacing earlier output.
 

@@ -34,6 +34,7 @@ from tillroll.functions.exact import MONEY_SUM
 from tillroll.functions.schema import PRODUCT_KEY, SALES_SCHEMA
 from tillroll.operators import cleaning, customers
 from tillroll.operators import sales as kpis
+from tillroll.sources.tables import path_exists
 from tillroll.streaming.clean import AVAILABLE_NOW, read_raw_stream
 from tillroll.streaming.sinks import BATCH, batch_partition_writer, latest_values
 
@@ -88,11 +89,39 @@ def start_state_stream(spark: SparkSession, spec: StateSpec, source: str, log: s
     )
 
 
-def current_state(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
-    """The current partial sums of every group, from the update log; none if no clean line has arrived."""
+def _merged(log: str) -> str:
+    return f"{log}_merged"
+
+
+def _updates(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
+    """The last merge of the log, and the updates of the batches after it."""
     sums = spark.createDataFrame([], SALES_SCHEMA).groupBy(*spec.keys).agg(*spec.columns()).schema
     schema = T.StructType([*sums.fields, T.StructField(BATCH, T.LongType())])
-    return latest_values(spark.read.schema(schema).parquet(log), spec.keys, spec.values)
+    updates = spark.read.schema(schema).parquet(log)
+    if not path_exists(spark, _merged(log)):
+        return updates
+    merges = spark.read.schema(schema).parquet(_merged(log))
+    until = merges.agg(F.max(BATCH)).first()[0]
+    return updates if until is None else updates.filter(F.col(BATCH) > until).unionByName(merges.filter(F.col(BATCH) == until))
+
+
+def current_state(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
+    """The current partial sums of every group; none if no clean line has arrived."""
+    return latest_values(_updates(spark, spec, log), spec.keys, spec.values)
+
+
+def merge_state(spark: SparkSession, spec: StateSpec, log: str) -> None:
+    """Merge the update log, so that reading it doesn't take longer with every micro-batch.
+
+    Run it from time to time, also while the stream runs. The merge holds each group
+    once. Readers then take it and the batches after it; folders of earlier batches and
+    merges are no longer read. The newest batch is left out, as a stop can replay it.
+    """
+    updates = _updates(spark, spec, log)
+    *settled, newest = sorted(r[0] for r in updates.select(BATCH).distinct().collect()) or [None]
+    if len(settled) > 1:
+        state = latest_values(updates.filter(F.col(BATCH) < newest), spec.keys, spec.values)
+        batch_partition_writer(_merged(log), spec.name)(state, settled[-1])
 
 
 def monthly_cash_flow_view(spark: SparkSession, log: str) -> DataFrame:

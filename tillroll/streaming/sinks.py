@@ -32,7 +32,8 @@ def batch_partition_writer(path: str, feed: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumns({FEED: F.lit(feed), BATCH: F.lit(batch_id).cast("bigint")})
+        # Few files per folder, however many tasks the micro-batch had.
+        tagged = batch.withColumns({FEED: F.lit(feed), BATCH: F.lit(batch_id).cast("bigint")}).hint("rebalance", *partition_by)
         (
             tagged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
