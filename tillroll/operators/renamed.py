@@ -24,7 +24,8 @@ def renamed_products(sales: DataFrame, least_percent: int = 80) -> DataFrame:
     highest among their descriptions. Case and repeated spaces don't count.
     """
     text = F.trim(F.regexp_replace(F.lower("description"), " +", " ")).alias("text")
-    named = sales.select("stock_code", text).filter("text != ''").distinct()
+    # Every later step starts from these few rows.
+    named = sales.select("stock_code", "description").distinct().select("stock_code", text).filter("text != ''").distinct().checkpoint()
     # The codes of one description are found by it; its pieces are compared once.
     cut = named.select("text").distinct().withColumn("pieces", pieces(F.col("text")))
     single = cut.select("text", F.explode("pieces").alias("piece"))
@@ -33,9 +34,12 @@ def renamed_products(sales: DataFrame, least_percent: int = 80) -> DataFrame:
     size = F.size("pieces")
     # A partner shares at least this many pieces, so one of them is among the others and one more.
     shared = F.ceil(size * least_percent / 100).cast("int")
-    listed = ordered.withColumn("rare", F.slice("pieces", F.lit(1), size - shared + 1)).withColumn("piece", F.explode("rare"))
-    one, two = (listed.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("text", "pieces", "rare")]) for side in "ab")
-    both = one.join(two, "piece").filter("text_a < text_b").filter(F.array_intersect("rare_a", "rare_b")[0] == F.col("piece"))
+    listed = ordered.select("*", F.slice("pieces", F.lit(1), size - shared + 1).alias("rare"), size.alias("size")).select("*", F.posexplode("rare").alias("at", "piece"))
+    one, two = (listed.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("text", "pieces", "rare", "size", "at")]) for side in "ab")
+    # From the first piece that both have, only the rest of each can be shared.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    enough = most * (100 + least_percent) >= (F.col("size_a") + F.col("size_b")) * least_percent
+    both = one.join(two, "piece").filter("text_a < text_b").filter(enough).filter(F.array_intersect("rare_a", "rare_b")[0] == F.col("piece"))
     common = F.size(F.array_intersect("pieces_a", "pieces_b"))
     either = F.size("pieces_a") + F.size("pieces_b") - common
     alike = both.filter(common * 100 >= either * least_percent).select("text_a", "text_b", (common / either).alias("similarity"))
