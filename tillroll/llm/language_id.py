@@ -9,7 +9,7 @@ and a text has the language whose prototype has the greatest cosine with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,12 +24,17 @@ from tillroll.llm.words import GOLDEN, mix, slices
 DIMENSIONS = 512
 UNKNOWN = "und"
 _BITS = np.uint64(21)
+_TRIPLES, _TEXTS = 8192, 512  # at a time, which bounds the memory
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """For each code point of the basic plane, its lower-case letter, or 0 if it is no letter."""
-    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in range(1 << 16)], np.uint32)
+    return _lower_case(range(1 << 16))
+
+
+def _lower_case(points: Iterable[int]) -> np.ndarray:
+    return np.array([ord(chr(i).lower()[0]) if chr(i).isalpha() else 0 for i in points], np.uint32)
 
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -52,9 +57,14 @@ def letter_triples(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     known = _letters()
     points = np.frombuffer("".join(f"\0{t or ''}\0" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     row = np.repeat(np.arange(len(texts)), [len(t or "") + 2 for t in texts])
-    letters = np.where(points < len(known), known[np.minimum(points, len(known) - 1)], points).astype(np.uint64)
+    letters = known[np.minimum(points, len(known) - 1)].astype(np.uint64)
+    beyond = np.flatnonzero(points >= len(known))
+    if len(beyond):
+        rare, which = np.unique(points[beyond], return_inverse=True)
+        letters[beyond] = _lower_case(rare.tolist())[which]
     kept = letters > 0
-    kept[1:] |= letters[:-1] > 0  # the first of several gaps stays
+    kept[:1] = True
+    kept[1:] |= (letters[:-1] > 0) | (row[1:] != row[:-1])  # the first of several gaps stays, also before the first letter
     letters, row = letters[kept], row[kept]
     if len(letters) < 3:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -64,12 +74,17 @@ def letter_triples(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def text_vectors(texts: list[str | None]) -> np.ndarray:
     """The bundled vector of each text; zeros for a text without letters."""
-    triples, row = letter_triples(texts)
-    if not len(triples):
-        return np.zeros((len(texts), DIMENSIONS), np.float32)
-    distinct, which = np.unique(triples, return_inverse=True)
-    counts = np.bincount(row * len(distinct) + which, minlength=len(texts) * len(distinct)).reshape(len(texts), -1)
-    return counts.astype(np.float32) @ _bind(distinct)
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(texts), _TEXTS):
+        some = total[first : first + _TEXTS]
+        triples, row = letter_triples(texts[first : first + _TEXTS])
+        distinct, which = np.unique(triples, return_inverse=True)
+        for start in range(0, len(distinct), _TRIPLES):
+            bound = _bind(distinct[start : start + _TRIPLES])
+            here = slice(None) if len(bound) == len(distinct) else (which >= start) & (which < start + len(bound))
+            counts = np.bincount(row[here] * len(bound) + which[here] - start, minlength=len(some) * len(bound)).reshape(len(some), -1)
+            some += counts.astype(np.float32) @ bound
+    return total
 
 
 def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
@@ -85,7 +100,8 @@ def learn_prototypes(docs: DataFrame, text_col: str = "text", lang_col: str = "l
             texts = np.array([*batch.column("text").to_pylist(), None], object)[:-1]
             for lang in set(langs.tolist()):
                 triples, count = np.unique(letter_triples(texts[langs == lang].tolist())[0], return_counts=True)
-                total[lang] = total.get(lang, 0) + count.astype(np.float64) @ _bind(triples)
+                for i in range(0, len(triples), _TRIPLES):
+                    total[lang] = total.get(lang, 0) + count[i : i + _TRIPLES].astype(np.float64) @ _bind(triples[i : i + _TRIPLES])
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([v.tolist() for v in total.values()], pa.list_(pa.float64()))], ["lang", "v"])
 
     sums = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
