@@ -74,6 +74,14 @@ def fit(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> Model:
     return Model(at, w[at].astype(np.float32), float(w[-1]))
 
 
+_LAST_HASH = (1 << 63) - 1
+
+
+def highest_drawn(sample: int, rows: int) -> int:
+    """The highest hash, of 63 bits, that draws about `sample` of so many rows."""
+    return _LAST_HASH if rows <= sample else (sample << 63) // rows
+
+
 def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """Fit a model on about `sample` labelled documents, all of them if there are fewer.
 
@@ -82,8 +90,7 @@ def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc
     out. Without any example the model says 0.5.
     """
     rows = labelled.where(F.col(label_col).isNotNull())
-    share = min(1.0, sample / max(1, rows.select(label_col).count()))
-    drawn = (rows.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = (rows.where(F.xxhash64(F.col(id_col), F.lit(3)).bitwiseAND(F.lit(_LAST_HASH)) <= highest_drawn(sample, rows.select(label_col).count()))
              .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
