@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -212,3 +213,46 @@ def test_url_lists_count_as_of_the_fetch(spark):
     captures = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp").withColumn("rule", F.lit(1))
     got = {r.page_id: r.lists for r in url_filters.match_captures(captures, url_filters.validity_intervals(log)).collect()}
     assert got == {1: [], 2: ["ads"], 3: [], 4: ["spam"], 5: [], 6: [], 7: [], 8: []}
+
+
+def test_ids_are_those_of_the_library(tokenizer):
+    made, library = random.Random(3), encoding.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    parts = [" ", " ", "  ", "\n", "a", "Bé", "漢", "😀", "'s", "12", "!", "<|endoftext|>", "<|endof", "\t"]
+    texts = ["".join(made.choices(parts, k=made.randint(0, 20))) for _ in range(3000)] + [None, ""]
+    got = [np.frombuffer(e, "<u4").tolist() for e in encoding.encoder_of(tokenizer).encode(texts)]
+    assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_packing_digests_are_those_of_the_ids(spark, tokenizer):
+    docs = spark.createDataFrame([(i % 7, "some words " * (i * 13 % 900)) for i in range(40)] + [(None, None)], "doc_id long, text string").coalesce(2)
+    digests = packing.pack(docs, tokenizer, digest=True)
+    want = token_files.with_crc32(packing.pack(docs, tokenizer)).select(digests.columns)
+    assert sorted(map(str, digests.collect())) == sorted(map(str, want.collect()))
+    assert packing.pack(docs.limit(0), tokenizer, digest=True).count() == 0
+
+
+def test_odd_texts_and_their_languages(spark):
+    learned = spark.createDataFrame([("the cat and the dog sat on a mat", "en"), ("die Katze und der Hund", "de"), (None, "xx")], "text string, lang string")
+    prototypes = language_id.learn_prototypes(learned)
+    texts = ["A.", "a", "...z", "😀😀", "12 !", "", None, "𐐀", "the dog " * 100_000, "the dog"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify_languages(docs, prototypes).collect()}
+    assert [found[i][0] == "und" for i in range(8)] == [False, False, False, True, True, True, True, False]
+    assert found[8][0] == found[9][0] == "en"
+    assert language_id.identify_languages(docs.limit(0), prototypes).count() == 0
+
+
+def test_vectors_of_many_different_letters_need_little_memory():
+    made = random.Random(4)
+    texts = ["".join(chr(made.randint(0x4E00, 0x9FFF)) for _ in range(600)) for _ in range(500)]
+    tracemalloc.start()
+    vectors = language_id.text_vectors(texts)
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
+    for i in (0, 499):
+        assert np.array_equal(vectors[i], language_id.text_vectors([texts[i]])[0])
+
+
+def test_samples_of_any_number_of_labels():
+    for rows in (10, 20_000, 20_001, 10**11, 10**15):
+        assert (toxicity.highest_drawn(20_000, rows) + 1) / 2**63 * rows == pytest.approx(min(rows, 20_000), rel=1e-3)

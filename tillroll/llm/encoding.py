@@ -3,8 +3,8 @@
 A byte-level BPE tokenizer never joins a blank before a word to what precedes
 it, so a text's ids are those of its blank-separated pieces in order. Each task
 remembers the ids of the pieces it has met, and of the words and marks within
-them, and asks the library for new ones only. With any other kind of tokenizer,
-every text is encoded in one go.
+them, and asks the library for new ones only. With any other kind of tokenizer, and
+where a text holds a special token, the library encodes the text in one go.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ _PIECE_END = re.compile(r" (?=\S)")
 # The split pattern of byte-level BPE, for the letters and digits of Latin-1; text with other characters is left to the library.
 _LETTER, _DIGIT = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
 _LATIN = re.compile("[\t\n!-~¡-ÿ]*")
+_LETTERS = re.compile(f"[{_LETTER}]+")
 _WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+")
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the library does."""
 
     def __init__(self, definition: str):
         self.definition = definition
@@ -41,19 +42,27 @@ class TextEncoder:
         before = parts.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
                          and not before.get("add_prefix_space") and not parts.get("normalizer"))
+        self.special = [t["content"] for t in parts.get("added_tokens") or []]
         if self.by_piece:
-            self.of_words = _tokenizer(json.dumps(parts | {"pre_tokenizer": before | {"use_regex": False}, "post_processor": None, "added_tokens": []}))
+            self.of_words = Tokenizer.from_str(json.dumps(parts | {"pre_tokenizer": before | {"use_regex": False}, "post_processor": None, "added_tokens": []}))
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
     @cached_property
     def of_texts(self) -> Tokenizer:
-        return _tokenizer(self.definition)
+        return Tokenizer.from_str(self.definition)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null counts as empty."""
         if not self.by_piece:
             return self._whole([t or "" for t in texts])
+        special = [i for i, t in enumerate(texts) if t and any(s in t for s in self.special)]
+        if special:
+            whole = self._whole([texts[i] for i in special])
+            found = self.encode([None if i in set(special) else t for i, t in enumerate(texts)])
+            for i, ids in zip(special, whole, strict=True):
+                found[i] = ids
+            return found
         # A piece stands for itself with a blank before it; a text's first piece has none and is marked by one.
         pieces = [_pieces(t) if t else [] for t in texts]
         if len(self.pieces) > REMEMBERED_PIECES:
@@ -67,8 +76,10 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in self.of_texts.encode_batch(texts, add_special_tokens=False)]
 
     def _learn(self, fresh: set[str]) -> None:
-        plain = [p for p in fresh if _LATIN.fullmatch(p)]
-        other = list(fresh.difference(plain))
+        single = [p for p in fresh if _LETTERS.fullmatch(p)]
+        rest = fresh.difference(single)
+        plain = [p for p in rest if _LATIN.fullmatch(p)]
+        other = list(rest.difference(plain))
         first = [p for p in other if p.startswith(" ") and _LATIN.fullmatch(p, 1)]
         other = list(set(other).difference(first))
         if other:
@@ -76,7 +87,8 @@ class TextEncoder:
         # Plain pieces hold no blank, so in a joined text a word with a blank begins a piece.
         words = _WORD.findall(" " + " ".join(plain)) if plain else []
         of_first = [_WORD.findall(p, 1) for p in first]
-        self._learn_words(list(set(words).union(*of_first).difference(self.words)))
+        self._learn_words(list(set(words).union([" " + p for p in single], *of_first).difference(self.words)))
+        self.pieces.update((p, self.words[" " + p]) for p in single)
         at = [i for i, w in enumerate(words) if w[0] == " "]
         ids = [self.words[w] for w in words]
         for piece, i, j in zip(plain, at, [*at, len(ids)][1:], strict=True):
@@ -92,12 +104,6 @@ class TextEncoder:
             self.words[word] = ids[start:end]
 
 
-def _tokenizer(definition: str) -> Tokenizer:
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True
-    return made
-
-
 def _pieces(text: str) -> list[str]:
     pieces = _PIECE_END.split(text) if _BLANK_BEFORE_SPACE.search(text) else text.split(" ")
     pieces[0] = " " + pieces[0]

@@ -34,8 +34,7 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens and list the pieces with their checksums."""
-    return token_files.with_crc32(packing.pack(_table(spark, data_dir, "documents"), share_tokenizer(spark))).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packing.pack(_table(spark, data_dir, "documents"), share_tokenizer(spark), digest=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

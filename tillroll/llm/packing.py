@@ -10,6 +10,7 @@ padding. Nothing is shuffled, and memory doesn't depend on the input.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,13 +81,15 @@ class Packer:
 
 
 def pack(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH, end_id: int = 0, most_open: int = OPEN,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", digest: bool = False) -> DataFrame:
     """Encode every whole text, append `end_id`, and pack all ids into sequences of at most `length`, a power of two.
 
     Returns a row per piece: doc_id, start (the document's ids before it), length,
     ids, doc_tokens, sequence_id and offset within the sequence. Every id is in one
     piece. Null and empty texts are one end id. Repeated and null document ids are
     packed like any other; other columns of `docs` are ignored; no rows give none.
+    With `digest`, ids_crc32, the unsigned CRC-32 of a piece's little-endian 32-bit ids,
+    takes the place of ids, to check a packing without moving its ids.
     """
     if length & (length - 1):
         raise ValueError("length must be a power of two")
@@ -99,25 +102,26 @@ def pack(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH, end_id: in
         for batch in slices(batches):
             for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
                 packer.add(doc_id, ids + end)
-            yield _rows(packer.done, following, batch.schema.field("id").type)
+            yield _rows(packer.done, following, batch.schema.field("id").type, digest)
             following += len(packer.done)
             packer.done = []
         packer.close()
         if packer.done:
-            yield _rows(packer.done, following, batch.schema.field("id").type)
+            yield _rows(packer.done, following, batch.schema.field("id").type, digest)
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"doc_id {kind.simpleString()}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"))
+            .mapInArrow(run, f"doc_id {kind.simpleString()}, start long, length long, {'ids_crc32 long' if digest else 'ids array<int>'}, doc_tokens long, sequence_id long, offset long"))
 
 
-def _rows(sequences: list[list[Piece]], first: int, id_type: pa.DataType) -> pa.RecordBatch:
+def _rows(sequences: list[list[Piece]], first: int, id_type: pa.DataType, digest: bool) -> pa.RecordBatch:
     pieces = [p for s in sequences for p in s]
     sizes = np.array([len(p[2]) // 4 for p in pieces], np.int64)
     per = np.array([len(s) for s in sequences], np.int64)
     before = np.cumsum(sizes) - sizes
     starts = np.cumsum(per) - per
     offsets = before - np.repeat(before[starts] if len(per) else per, per)
+    ids = pa.array([zlib.crc32(p[2]) for p in pieces], pa.int64()) if digest else id_lists([p[2] for p in pieces])
     return pa.RecordBatch.from_arrays([
-        pa.array([p[0] for p in pieces], id_type), pa.array([p[1] for p in pieces], pa.int64()), pa.array(sizes), id_lists([p[2] for p in pieces]),
+        pa.array([p[0] for p in pieces], id_type), pa.array([p[1] for p in pieces], pa.int64()), pa.array(sizes), ids,
         pa.array([p[3] for p in pieces], pa.int64()), pa.array(first + np.repeat(np.arange(len(per)), per)), pa.array(offsets),
-    ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+    ], ["doc_id", "start", "length", "ids_crc32" if digest else "ids", "doc_tokens", "sequence_id", "offset"])
