@@ -1,33 +1,50 @@
 """Scores texts by an n-gram language model learned from a corpus of any size.
 
-Every word, pair and triple of words is counted exactly, from one occurrence on,
+Every word and every run of two or three words counts, from one occurrence on,
 whatever the size of the corpus. Texts are dealt into parts of bounded size. A part
-sends each different n-gram once, with its count, to the shard that its hash belongs
-to; the shard adds up the counts of all parts and sends the sums back. So both the
-parts and the shards grow in number with the corpus, not in size, and a very common
-n-gram is no more work than any other.
+sends each different run of three words once, with its count, to the shard that the
+first two words belong to. The shard builds a trie of all that it was sent, with the
+words that follow each two, and answers each part from it. How often two words occur
+together is the sum over what follows them. So both the parts and the shards grow in
+number with the corpus, not in size.
+
+A pair that is very common, such as "of the", may be followed by more different words
+than one shard can hold. What follows it is spread over all shards, and its own shard
+only keeps its total. A sample tells which pairs those are; it has no influence on any
+count or score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.bitmaps import bitmap, held_in
+from tillroll.llm.ngram_trie import NgramTrie
 from tillroll.llm.words import Words, constants, mix, slices, split_words
+from tillroll.sources.tables import scratch_path
 
 PART_BYTES = 8 << 20
+SHARD_BYTES = 32 << 20
 #: How many occurrences the shorter context's estimate counts for, after one word and after two.
 PRIOR = (1000.0, 3.0)
-END = constants(1, 91)
-_PLACES = constants(5, 53)
+#: A pair is spread over all shards if it occurs so often in this share of the texts.
+COMMON, SAMPLE = 3000, 0.01
+COMMON_BITS = 1 << 22
+#: Bits of a key within its shard: those of the two words before, and those of the word after them.
+CONTEXT_BITS, WORD_BITS = 32, 20
+START, END, STOP, ANY = constants(4, 91)
+_PLACES = constants(3, 53)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and one end, and the text that each belongs to."""
     words: Words = split_words(texts)
-    return np.insert(words.hashes, words.rows[1:], END[0]), np.repeat(np.arange(len(texts)), words.counts() + 1)
+    return np.insert(words.hashes, words.rows[1:], END), np.repeat(np.arange(len(texts)), words.counts() + 1)
 
 
 def _part_tokens(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -40,13 +57,27 @@ def _part_tokens(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(rows)
 
 
-def _ngrams(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all pairs and then all triples within a text, and the places of their last words."""
-    second, third = np.flatnonzero(row[1:] == row[:-1]) + 1, np.flatnonzero(row[2:] == row[:-2]) + 2
-    a, b, c, d, e = _PLACES
-    pairs = tokens[second - 1] * a + tokens[second] * b
-    triples = tokens[third - 2] * c + tokens[third - 1] * d + tokens[third] * e
-    return mix(np.concatenate([pairs, triples])), second, third
+def _contexts(tokens: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, a hash of it with the one before it, and the token that follows."""
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    before, after = np.roll(tokens, 1), np.roll(tokens, -1)
+    before[first], after[first - 1] = START, STOP
+    return mix(before * _PLACES[0] + tokens * _PLACES[1]), after
+
+
+def _trigrams(tokens: np.ndarray, row: np.ndarray, common: bytes, shard_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each token's context with the word after it, and the tokens whose context is common.
+
+    Keys of the totals of common contexts follow those of all tokens. The highest
+    bits of a key are its shard.
+    """
+    context, after = _contexts(tokens, row)
+    spread = np.flatnonzero(held_in(common, context))
+    place = np.concatenate([context, context[spread]])
+    place[spread] = mix(context[spread] + after[spread] * _PLACES[2])
+    word = np.concatenate([after, np.full(len(spread), ANY)]) & np.uint64((1 << WORD_BITS) - 1)
+    used = min(64 - WORD_BITS, shard_bits + CONTEXT_BITS)
+    return place >> np.uint64(64 - used) << np.uint64(WORD_BITS) | word, spread
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -66,77 +97,113 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
-def _starts(shards: int) -> np.ndarray:
-    """The least hash of each shard."""
-    return np.array([(i << 64) // shards for i in range(shards)], np.uint64)
+def _key_bits(shard_bits: int) -> dict[str, int]:
+    """How many bits the keys of words and of three words have after those of the shard."""
+    return {"words": 64 - shard_bits, "ngrams": min(64, shard_bits + CONTEXT_BITS + WORD_BITS) - shard_bits}
 
 
-def _count_part(shards: int):
-    """The different words and n-grams of a part with their counts in the texts to learn from, a row for each shard."""
-    starts = _starts(shards)
+def _common_contexts(texts: DataFrame) -> bytes:
+    """A bitmap of the pairs of words that are too common for one shard."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            context, n = np.unique(_contexts(*_tokens(batch.column("text")))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(n)], ["context", "n"])
 
+    some = texts.where(F.xxhash64("text", "id") < int((SAMPLE - 0.5) * 2**64)).select("text")
+    common = some.mapInArrow(find, "context long, n long").groupBy("context").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
+    return bitmap(common, F.col("context"), COMMON_BITS)
+
+
+def _count_part(common: bytes, shard_bits: int):
+    """The different words and runs of three words of a part with their counts in the texts to learn from, a row for each shard that gets any."""
     def count(key: tuple, part: pa.Table) -> pa.Table:
         tokens, row = _part_tokens(part)
-        learns = part.column("learns").to_numpy()
-        ngrams, second, third = _ngrams(tokens, row)
-        out = {"shard": np.arange(shards, dtype=np.int32), "part": np.full(shards, key[0].as_py(), np.int32)}
-        for name, keys, of in (("words", tokens, row), ("ngrams", ngrams, row[np.concatenate([second, third])])):
-            (different, _), (learned, n) = (np.unique(x, return_counts=True) for x in (keys, keys[learns[of]]))
+        learns = part.column("learns").to_numpy()[row]
+        ngrams, spread = _trigrams(tokens, row, common, shard_bits)
+        sent, columns = {}, {}
+        for name, keys, known in (("words", tokens, learns), ("ngrams", ngrams, np.concatenate([learns, learns[spread]]))):
+            (different, _), (learned, n) = (np.unique(x, return_counts=True) for x in (keys, keys[known]))
             counts = np.zeros(len(different), np.int64)
             counts[np.searchsorted(different, learned)] = n
-            at = np.append(np.searchsorted(different, starts), len(different))
-            spans = list(zip(at[:-1], at[1:], strict=True))
-            out[f"n_{name}"] = np.diff(at).astype(np.int32)
-            # Sorted hashes are sent as the steps between them, which have fewer bytes.
-            out[name] = pa.array([_pack(np.diff(different[i:j], prepend=starts[k])) for k, (i, j) in enumerate(spans)], pa.binary())
-            out[f"{name}_counts"] = pa.array([_pack(counts[i:j]) for i, j in spans], pa.binary())
+            bits = _key_bits(shard_bits)[name]
+            shard = (different >> np.uint64(bits)).astype(np.int64) if shard_bits else np.zeros(len(different), np.int64)
+            start = np.flatnonzero(np.diff(shard, prepend=-1))
+            columns[name] = different, counts, bits
+            for i, j in zip(start.tolist(), np.append(start[1:], len(shard)).tolist(), strict=True):
+                sent.setdefault(int(shard[i]), {})[name] = i, j
+        out = {"shard": np.array(list(sent), np.int32), "part": np.full(len(sent), key[0].as_py(), np.int32)}
+        for name, (different, counts, bits) in columns.items():
+            spans = [(s, *spans.get(name, (0, 0))) for s, spans in sent.items()]
+            out[f"n_{name}"] = np.array([j - i for _, i, j in spans], np.int32)
+            # Ascending keys are sent as the steps between them, which have fewer bits.
+            out[name] = pa.array([_pack(np.diff(different[i:j], prepend=np.uint64(s << bits if shard_bits else 0))) for s, i, j in spans], pa.binary())
+            out[f"{name}_counts"] = pa.array([_pack(counts[i:j]) for _, i, j in spans], pa.binary())
         return pa.table(out)
 
     return count
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    """The sums over all parts, for each part in the order of its own keys; and the shard's number of tokens and of different words.
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys that were learned, and the sum of each one's counts."""
+    learned = counts > 0
+    different, which = np.unique(keys[learned], return_inverse=True)
+    return different, np.bincount(which, counts[learned], minlength=len(different)).astype(np.int64)
+
 
-    Hashes are taken from the shard's least one on, which is as good to tell them apart.
+def _answer(shard_bits: int):
+    """What a shard knows of the words and runs of each part, in the order of the part's own keys.
+
+    Its first row also has its number of tokens and of different words.
     """
-    out = {"part": shard.column("part"), "shard": shard.column("shard")}
-    for name in ("words", "ngrams"):
-        sizes = shard.column(f"n_{name}").to_numpy()
-        keys, counts = (np.concatenate([f(_unpack(data, n)) for data, n in zip(shard.column(c).to_pylist(), sizes, strict=True)])
-                        for c, f in ((name, lambda x: np.cumsum(x, dtype=np.uint64)), (f"{name}_counts", lambda x: x)))
-        different, which = np.unique(keys, return_inverse=True)
-        sums = np.bincount(which, counts, minlength=len(different)).astype(np.int64)
-        if name == "words":
-            out |= {"total": np.full(len(sizes), sums.sum()), "distinct": np.full(len(sizes), np.count_nonzero(sums))}
-        out[name] = pa.array([_pack(x) for x in np.split(sums[which], np.cumsum(sizes)[:-1])], pa.binary())
-        out[f"n_{name}"] = sizes
-    return pa.table(out)
-
-
-def _score_part(part: pa.Table, sums: pa.Table) -> pa.Table:
-    """The scores of a part's texts, from the sums that all shards have sent."""
-    sums = sums.sort_by("shard")
-    tokens, row = _part_tokens(part)
-    ngrams, second, third = _ngrams(tokens, row)
-
-    def found(name: str, keys: np.ndarray) -> np.ndarray:
-        which = np.unique(keys, return_inverse=True)[1]
-        return np.concatenate([_unpack(*x) for x in zip(sums.column(name).to_pylist(), sums.column(f"n_{name}").to_numpy(), strict=True)])[which].astype(np.float64)
-
-    words, longer = found("words", tokens), found("ngrams", ngrams)
-    total, distinct = (int(sums.column(c).to_numpy().sum()) for c in ("total", "distinct"))
-    base = (words + 0.5) / (total + 0.5 * (distinct + 1))
-    pairs = np.zeros(len(tokens))
-    pairs[second] = longer[: len(second)]
-    p = base.copy()
-    p[second] = (pairs[second] + PRIOR[0] * p[second]) / (words[second - 1] + PRIOR[0])
-    p[third] = (longer[len(second) :] + PRIOR[1] * p[third]) / (pairs[third - 1] + PRIOR[1])
-    by_text = lambda x: np.bincount(row, x, minlength=part.num_rows)
-    return pa.table({
-        "doc_id": part.column("id"), "n_tokens": by_text(np.ones(len(row))).astype(np.int64), "n_known": by_text(words > 0).astype(np.int64),
-        "train_tokens": np.full(part.num_rows, total), "base_score": by_text(np.log10(base)), "score": by_text(np.log10(p)),
-    }).filter(part.column("scored"))
+    def answer(shard: pa.Table) -> pa.Table:
+        rows = shard.num_rows
+        column = lambda name: zip(shard.column(name).to_pylist(), shard.column("n_" + name.split("_")[0]).to_numpy(), strict=True)
+        asked = {name: [np.cumsum(_unpack(*x), dtype=np.uint64) for x in column(name)] for name in ("words", "ngrams")}
+        words, counts = _sums(np.concatenate(asked["words"]), np.concatenate([_unpack(*x) for x in column("words_counts")]))
+        keys, of_keys = _sums(np.concatenate(asked["ngrams"]), np.concatenate([_unpack(*x) for x in column("ngrams_counts")]))
+        trie = NgramTrie.build(keys, of_keys, WORD_BITS, _key_bits(shard_bits)["ngrams"] - WORD_BITS)
+        out = {"words": [], "contexts": [], "ngrams": []}
+        for own, runs in zip(asked["words"], asked["ngrams"], strict=True):
+            at = np.searchsorted(words, own)
+            at[at == len(words)] = 0
+            out["words"].append(_pack(np.where(words[at] == own, counts[at], 0) if len(words) else np.zeros(len(own), np.int64)))
+            for name, found in zip(("contexts", "ngrams"), trie.look_up(runs), strict=True):
+                out[name].append(_pack(found))
+        once = np.arange(rows) == 0
+        return pa.table({"part": shard.column("part"), "shard": shard.column("shard"), "total": once * counts.sum(), "distinct": once * len(words),
+                         "n_words": shard.column("n_words"), "n_ngrams": shard.column("n_ngrams"), **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
+
+    return answer
+
+
+def _score_part(common: bytes, shard_bits: int, total: int, distinct: int):
+    """The scores of a part's texts, from the answers of all shards."""
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        tokens, row = _part_tokens(part)
+        ngrams, spread = _trigrams(tokens, row, common, shard_bits)
+
+        def told(name: str, size: str) -> np.ndarray:
+            return np.concatenate([_unpack(*x) for x in zip(answers.column(name).to_pylist(), answers.column(size).to_numpy(), strict=True)]).astype(np.float64)
+
+        words = told("words", "n_words")[np.unique(tokens, return_inverse=True)[1]]
+        which = np.unique(ngrams, return_inverse=True)[1]
+        pairs, triples = (told(name, "n_ngrams")[which] for name in ("contexts", "ngrams"))
+        pairs[spread] = triples[len(tokens) :]
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        before = np.roll(words, 1)
+        before[first] = words[np.append(first[1:], len(row)) - 1]  # as many texts start as end
+        base = (words + 0.5) / (total + 0.5 * (distinct + 1))
+        p = (pairs[: len(tokens)] + PRIOR[0] * base) / (before + PRIOR[0])
+        later = np.flatnonzero(row[1:] == row[:-1]) + 1
+        p[later] = (triples[later - 1] + PRIOR[1] * p[later]) / (pairs[later - 1] + PRIOR[1])
+        by_text = lambda x: np.bincount(row, x, minlength=part.num_rows)
+        return pa.table({
+            "doc_id": part.column("id"), "n_tokens": by_text(np.ones(len(row))).astype(np.int64), "n_known": by_text(words > 0).astype(np.int64),
+            "train_tokens": np.full(part.num_rows, total), "base_score": by_text(np.log10(base)), "score": by_text(np.log10(p)),
+        }).filter(part.column("scored"))
+
+    return score
 
 
 def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,8 +219,9 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "do
     training texts, all tokens are unknown and equally likely.
 
     The probability of a word after others is its share of what followed them in
-    training, drawn towards its probability after one word less. It sums to 1 over
-    all words.
+    training, drawn towards its probability after one word less. Counts above about
+    twenty are kept to within 4 %, except those of single words. The session needs a
+    checkpoint folder, to which the shards' answers are written.
     """
     kind = docs.schema[id_col].dataType
     same = isinstance(training, Column)
@@ -162,10 +230,18 @@ def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "do
     if not same:
         own = F.col(id_col) if id_col in training.columns else F.lit(None)
         texts = texts.unionByName(training.select(own.cast(kind).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("learns"), F.lit(False).alias("scored")))
-    n = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n, shard_bits = 1 + size // PART_BYTES, (size // SHARD_BYTES).bit_length()
+    common = _common_contexts(texts)
     parts = texts.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int")).repartition(n, "part")
-    blobs = "n_words int, words binary, {}n_ngrams int, ngrams binary{}"
-    sent = parts.groupBy("part").applyInArrow(_count_part(n), "shard int, part int, " + blobs.format("words_counts binary, ", ", ngrams_counts binary"))
-    sums = sent.groupBy("shard").applyInArrow(_add_up, "part int, shard int, total long, distinct long, " + blobs.format("", "")).repartition(n, "part")
-    return parts.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(
-        _score_part, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    sent = parts.groupBy("part").applyInArrow(
+        _count_part(common, shard_bits), "shard int, part int, n_words int, words binary, words_counts binary, n_ngrams int, ngrams binary, ngrams_counts binary")
+    answers = sent.groupBy("shard").applyInArrow(
+        _answer(shard_bits), "part int, shard int, total long, distinct long, n_words int, n_ngrams int, words binary, contexts binary, ngrams binary")
+    path = scratch_path(docs.sparkSession, "language-model")
+    answers.write.parquet(path)
+    answers = docs.sparkSession.read.schema(answers.schema).parquet(path)
+    total, distinct = (x or 0 for x in answers.agg(F.sum("total"), F.sum("distinct")).first())
+    return parts.groupBy("part").cogroup(answers.repartition(n, "part").groupBy("part")).applyInArrow(
+        _score_part(common, shard_bits, total, distinct),
+        f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
