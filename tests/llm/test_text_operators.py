@@ -158,6 +158,17 @@ def test_benchmark_items_are_found_with_names_first_and_in_part(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (2, 7), (3, 8)]
 
 
+def test_short_items_and_slots_with_several_values(spark):
+    shop = "At the shop Tom buys 3 pens of the blue kind and then he also takes 3 books from the shelf near the door before he walks home"
+    items = [(1, shop), (2, "3 + 4 = 7"), (3, "blue whale"), (4, "7"), (5, "1 2 3 4 5 6 7 8"), (6, None), (7, "")]
+    docs = [(1, shop.replace("3 pens", "4 pens").replace("3 books", "6 books")), (2, "so 3 + 4 = 7 it is"), (3, "a Blue\nwhale"), (4, "a whale, blue"),
+            (5, "0 1 2 3 4 5 6 7 8 9"), (5, "0 1 2 3 4 5 6 7 8 9"), (6, None), (7, "blue whale " * 50_000)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.find_benchmark_items(spark.createDataFrame(docs, SCHEMA), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 2), (3, 3), (5, 5), (7, 3)]
+    assert [(r.first_word, r.last_word) for r in got if r.doc_id == 2] == [(1, 5)]
+
+
 def test_elias_fano_finds_what_it_holds():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 5000))
     made = ngram_trie.EliasFano.of(values)
@@ -215,6 +226,19 @@ def test_url_lists_count_as_of_the_fetch(spark):
     assert got == {1: [], 2: ["ads"], 3: [], 4: ["spam"], 5: [], 6: [], 7: [], 8: []}
 
 
+def test_url_lists_with_one_very_common_domain(spark):
+    log = spark.createDataFrame([("ads", "x7.com", "add", datetime(2024, 1, 1)), ("deep", ".".join("a" * 150) + ".org", "add", datetime(2024, 1, 1))],
+                                "list string, rule string, action string, at timestamp")
+    pages = [(i, f"http://x{i % 100}.com/p", datetime(2024, 2, 1)) for i in range(3000)] + [(7, "http://x7.com/p", datetime(2024, 2, 1))]
+    pages.append((9000, "http://b." + ".".join("a" * 150) + ".org/" + "p/" * 500, datetime(2024, 2, 1)))
+    captures = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp")
+    intervals = url_filters.validity_intervals(log)
+    got = {r.page_id: r.lists for r in url_filters.match_captures(captures, intervals).collect()}
+    assert got == {**{i: ["ads"] if i % 100 == 7 else [] for i in range(3000)}, 9000: ["deep"]}
+    assert url_filters.match_captures(captures, intervals.limit(0)).where("NOT blocked").count() == 3001
+    assert url_filters.match_captures(captures.limit(0), intervals).count() == 0
+
+
 def test_ids_are_those_of_the_library(tokenizer):
     made, library = random.Random(3), encoding.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     parts = [" ", " ", "  ", "\n", "a", "Bé", "漢", "😀", "'s", "12", "!", "<|endoftext|>", "<|endof", "\t"]

@@ -6,10 +6,13 @@ sentence may be a name or not, so its windows are read both ways. Windows of
 template words are joined by hash with those of the benchmark. Windows that are
 mostly placeholders say nothing and are left out. Along one alignment of an item
 with a document, each slot value of the item must stand for one value of the
-document throughout; else the likeness is by chance, and its windows don't count.
+document throughout; else the windows that hold this value don't count.
 
-Tasks hold a bitmap of the benchmark's hashes, of fixed size, and only send on
-windows that it lets through, so the join is small for a benchmark of any size.
+An item without such a window, because it is short or made of numbers, is looked up
+word for word as a whole.
+
+Tasks hold a bitmap of the benchmark's hashes, of bounded size, and only send on
+windows that it lets through, so the join is small.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import constants, mix, slices, split_words
+from tillroll.llm.bitmaps import bitmap, held_in
+from tillroll.llm.words import constants, mix, slices, split_words, window_hashes
 
 WINDOW = 5
 LEAST_LITERAL = 3
 #: So many words of an item in a row are a match, however long the item is.
 LONG_RUN = 13
-BITMAP_BITS = 22
+BITMAP_BITS = (22, 27)
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz t ml cl l gal s sec min h hr hrs ms hz khz mhz ghz w kw kwh v a j kj cal kcal pa kpa bar "
          "seconds minutes hours days weeks months years metres meters kilometres kilometers miles feet inches grams kilograms pounds litres liters "
          "dollars euros cents percent degrees").split()
@@ -90,15 +94,11 @@ def _any_of(flags: np.ndarray, k: int) -> np.ndarray:
     return upto[k:] > upto[:-k]
 
 
-def _window_rows(passes: np.ndarray | None):
+def _window_rows(passes: bytes | None):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             row, place, hashes, values = template_windows(batch.column("text"))
-            known = np.ones(len(row), bool)
-            if passes is not None:
-                slot = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                known &= (passes[slot >> 3] >> (slot & 7) & 1).astype(bool)
-            at = np.flatnonzero(known)
+            at = np.arange(len(row)) if passes is None else np.flatnonzero(held_in(passes, hashes))
             ends = pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(row[at])), pa.array(place[at].astype(np.int32)), pa.array(hashes[at].view(np.int64)),
@@ -107,6 +107,42 @@ def _window_rows(passes: np.ndarray | None):
     return find
 
 
+def _bitmap_of(windows: DataFrame) -> bytes:
+    """A bitmap of the windows' hashes, larger for more of them."""
+    least, most = BITMAP_BITS
+    return bitmap(windows, F.col("window"), 1 << min(most, max(least, (16 * windows.count()).bit_length())))
+
+
+def _run_rows(sizes: list[int], passes: bytes | None):
+    """All runs of words of the given sizes; without a bitmap, only those that are a whole text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = split_words(batch.column("text"))
+            row, counts = words.row_of(), words.counts()
+            for size in sizes if passes is not None else np.unique(counts[counts > 1]).tolist():
+                hashes, first = window_hashes(words, size)
+                at = np.flatnonzero(counts[row[first]] == size if passes is None else held_in(passes, hashes))
+                of = row[first[at]]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id").take(pa.array(of)), pa.array((first[at] - words.rows[of]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32)),
+                    pa.array(hashes[at].view(np.int64))], ["id", "place", "size", "window"])
+
+    return find
+
+
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where documents hold one of these items word for word; None if no item has two words."""
+    schema = "id {}, place int, size int, window long"
+    known = (items.mapInArrow(_run_rows([], None), schema.format(items.schema["id"].dataType.simpleString()))
+             .select(F.col("id").alias("item_id"), "size", "window").distinct())
+    sizes = [r[0] for r in known.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    found = texts.mapInArrow(_run_rows(sizes, _bitmap_of(known)), schema.format(texts.schema["id"].dataType.simpleString()))
+    return (found.join(known, ["size", "window"]).groupBy(F.col("id").alias("doc_id"), "item_id")
+            .agg(F.lit(1).alias("matched"), F.lit(1).alias("windows"), F.min("place").alias("first_word"), F.max(F.col("place") + F.col("size") - 1).alias("last_word")))
+
+
 def _words_in(places: Column) -> Column:
     """The places of all words in the windows that begin at `places`, in order."""
     return F.array_sort(F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW - 1)))))
@@ -122,31 +158,34 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 8
 
     Returns (doc_id, item_id, matched, windows, first_word, last_word): how many of
     the item's windows the document holds, how many it has, and where in the
-    document, in words, they lie. Null and empty texts, and items of fewer than five
-    words, match nothing. Repeated ids count as one document or item. Other columns
-    are ignored.
+    document, in words, they lie. An item without a window of at least three plain words
+    is matched as a whole, word for word, and counts as one window. Null and empty
+    texts, and items of a single word, match nothing. Repeated ids count as one
+    document or item. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     schema = "id {}, place int, window long, slots array<long>"
     of_items = schema.format(items.schema["id"].dataType.simpleString())
     known = (items.mapInArrow(_window_rows(None), of_items).distinct().select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")))
-    bits = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
-    slot = np.array([r[0] for r in known.select(F.shiftrightunsigned("window", 64 - BITMAP_BITS)).distinct().collect()], np.int64)
-    np.bitwise_or.at(bits, slot >> 3, (1 << (slot & 7)).astype(np.uint8))
-    found = texts.mapInArrow(_window_rows(bits), schema.format(texts.schema["id"].dataType.simpleString()))
+    found = texts.mapInArrow(_window_rows(_bitmap_of(known)), schema.format(texts.schema["id"].dataType.simpleString()))
     sizes = known.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"), F.size(_words_in(F.collect_set("item_place"))).alias("words"))
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     aligned = (found.join(known, "window")
                .groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-                    F.min("place").alias("first_word"), F.max("place").alias("last_word"))
-               .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))))
+               .agg(F.collect_set(F.struct("item_place", pairs.alias("pairs"))).alias("held"))
+               .withColumn("pairs", F.array_sort(F.array_distinct(F.flatten("held.pairs"))))
+               # Of one item value with several document values, all but the first follow another in this order.
+               .withColumn("unclear", F.filter("pairs", lambda p, i: (i > 0) & (F.get("pairs", i - 1)["item_slots"] == p["item_slots"]))["item_slots"])
+               .withColumn("places", F.filter("held", lambda w: ~F.arrays_overlap(w["pairs"]["item_slots"], "unclear"))["item_place"])
+               .where(F.size("places") > 0))
     matched = (aligned.withColumn("long_run", _has_long_run(_words_in(F.col("places")))).groupBy("id", "item_id")
                .agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"), F.max("long_run").alias("long_run"),
-                    F.min("first_word").alias("first_word"), (F.max("last_word") + WINDOW - 1).alias("last_word")))
-    return (matched.join(sizes, "item_id").where(F.col("long_run") | (100 * F.size(_words_in(F.col("places"))) >= percent * F.col("words")))
-            .select(F.col("id").alias("doc_id"), "item_id", F.size("places").alias("matched"), "windows", "first_word", "last_word"))
+                    F.min(F.col("shift") + F.array_min("places")).alias("first_word"), (F.max(F.col("shift") + F.array_max("places")) + WINDOW - 1).alias("last_word")))
+    result = (matched.join(sizes, "item_id").where(F.col("long_run") | (100 * F.size(_words_in(F.col("places"))) >= percent * F.col("words")))
+              .select(F.col("id").alias("doc_id"), "item_id", F.size("places").alias("matched"), "windows", "first_word", "last_word"))
+    whole = _whole_items(texts, items.join(known.select(F.col("item_id").alias("id")).distinct(), "id", "left_anti"))
+    return result if whole is None else result.unionByName(whole)
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
