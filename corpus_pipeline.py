@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data_dir) and returns a DataFrame that is written
 and read again as the next one's `docs`, so a lost executor costs one stage at
 most. All but the last return the columns of `documents`.
+
+Null and empty texts go with the quality rules. Rows that repeat an id stay or go
+together from the near-duplicates stage on. An empty table gives an empty result.
 """
 
 from __future__ import annotations
