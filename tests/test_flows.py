@@ -143,3 +143,16 @@ def test_state_stream_restart_matches_batch_monthly_cash_flow(spark):
     assert as_multiset([r.asDict() for r in got.collect()], got.columns) == \
         as_multiset([r.asDict() for r in want.collect()], want.columns)
     assert got.filter(F.col("year").isNull()).count() == 0
+
+
+def test_product_stream_keeps_no_state_between_batches(spark):
+    staging, files, landing = _staged_parts(spark, parts=2)
+    root = scratch_path(spark, "product-test")
+    log, checkpoint = f"{root}/state", f"{root}/checkpoint"
+    _land(staging, files, landing)
+    run_to_end(live.start_state_stream(spark, live.PRODUCT, landing, log, checkpoint, max_files_per_trigger=1))
+    assert path_exists(spark, f"{checkpoint}/commits/1")
+    assert not path_exists(spark, f"{checkpoint}/state")
+    got, want = live.product_sales_view(spark, log), jobs.product_sales(spark, SMALL)
+    assert as_multiset([r.asDict() for r in got.collect()], got.columns) == \
+        as_multiset([r.asDict() for r in want.collect()], want.columns)

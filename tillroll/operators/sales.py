@@ -102,13 +102,25 @@ def total_revenue(sales: DataFrame) -> DataFrame:
 
 def product_sales(sales: DataFrame) -> DataFrame:
     """Per (stock_code, description): units, revenue, velocity and share."""
-    grouped = sales.groupBy(*PRODUCT_KEY).agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("amount").cast(MONEY_SUM).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("invoice_ts").alias("times"),
-    )
-    return product_measures(grouped, revenue_total(sales))
+    return product_measures(product_sums(sales), revenue_total(sales))
+
+
+def product_sums(sales: DataFrame, period: Column | None = None, lines: Column | None = None) -> DataFrame:
+    """Per (stock_code, description): units, revenue, lines and `times`, the number of distinct sale times.
+
+    The times of a product and month are gathered as a set, so its code and
+    description are shuffled once a month and task, not with every sale time. A month
+    bounds the sets, also of a product that is in most lines. `period` may give
+    something coarser than the sale time within a month, `lines` the number of lines
+    that a row stands for.
+    """
+    times = F.col("invoice_ts") if period is None else period
+    monthly = sales.groupBy(*PRODUCT_KEY, F.year("invoice_ts").alias("_year"), F.month("invoice_ts").alias("_month")).agg(
+        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"),
+        F.sum(F.lit(1) if lines is None else lines).alias("lines"), F.size(F.collect_set(times)).cast("bigint").alias("times"))
+    return monthly.groupBy(*PRODUCT_KEY).agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("lines").alias("lines"), F.sum("times").alias("times"))
 
 
 def product_measures(grouped: DataFrame, total: DataFrame | None = None) -> DataFrame:

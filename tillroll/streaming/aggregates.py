@@ -2,23 +2,21 @@
 
 Each KPI needs distinct counts (invoices per month, invoices per customer,
 sale times per product), which a streaming aggregation cannot keep
-directly. So each stream keeps exact partial sums in Spark's state store at
-the grain where the distinct key is part of the group key:
+directly. So each stream logs exact partial sums at the grain where the
+distinct key is part of the group key:
 
 * monthly cash flow: (year, month, invoice, customer_id) -> amount
 * customer RFM: (customer_id, invoice) -> amount, latest invoice time
 * product sales: (stock_code, description, invoice_ts) -> units, amount, lines
 
-No watermark is set: a late line updates its group whenever it arrives and
-is never dropped. In update mode each micro-batch emits the full current
-value of every group it touched; those rows are logged idempotently per
-batch (see `sinks`). The current KPI is the newest logged value per group,
-rolled up by the same operators the batch jobs use, so a late line restates
-its month (and the growth and seasonality of the others) or its customer.
+Each micro-batch logs the sums of its own lines, idempotently per batch (see
+`sinks`). The current value of a group is the sum over the log, rolled up by
+the same operators the batch jobs use, so a late line restates its month (and
+the growth and seasonality of the others) or its customer whenever it arrives.
 
-State size is the number of groups (invoices, not lines). On a cluster,
-use the RocksDB state store provider and fix `spark.sql.shuffle.partitions`
-before the first start: both are recorded in the checkpoint.
+Nothing is kept in memory between micro-batches: a stream needs no state store,
+however many groups there are, and a large micro-batch runs like a batch job. A
+log and checkpoint of a version that kept state can't be continued; start anew.
 """
 
 from __future__ import annotations
@@ -30,13 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.exact import MONEY_SUM
 from tillroll.functions.schema import PRODUCT_KEY, SALES_SCHEMA
 from tillroll.operators import cleaning, customers
 from tillroll.operators import sales as kpis
 from tillroll.sources.tables import path_exists
 from tillroll.streaming.clean import AVAILABLE_NOW, read_raw_stream
-from tillroll.streaming.sinks import BATCH, batch_partition_writer, latest_values
+from tillroll.streaming.sinks import BATCH, batch_partition_writer
 
 
 @dataclass(frozen=True)
@@ -48,13 +45,15 @@ class StateSpec:
     # (output column, aggregate function name, input column)
     aggregates: tuple[tuple[str, str, str], ...]
 
-    @property
-    def values(self) -> tuple[str, ...]:
-        return tuple(name for name, _, _ in self.aggregates)
-
     def columns(self) -> list[Column]:
         return [getattr(F, fn)(F.col(src)).alias(name) for name, fn, src in self.aggregates]
 
+    def merged(self, parts: DataFrame) -> DataFrame:
+        """One row per group from partial sums, in the same types."""
+        kinds = {f.name: f.dataType for f in parts.schema}
+        together = {name: F.max(name) if fn == "max" else F.sum(name) for name, fn, _ in self.aggregates}
+        return parts.groupBy(*self.keys).agg(*[c.cast(kinds[name]).alias(name) for name, c in together.items()])
+
 
 MONTHLY = StateSpec(
     "monthly_cash_flow",
@@ -78,11 +77,14 @@ def start_state_stream(spark: SparkSession, spec: StateSpec, source: str, log: s
                        trigger: dict | None = None) -> StreamingQuery:
     """Clean the lines landing in `source` and keep `spec`'s partial sums current in `log`."""
     clean = cleaning.clean_sales(read_raw_stream(spark, source, max_files_per_trigger))
-    state = clean.groupBy(*spec.keys).agg(*spec.columns())
+    write = batch_partition_writer(log, spec.name, dealt=True)
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        write(lines.groupBy(*spec.keys).agg(*spec.columns()), batch_id)
+
     return (
-        state.writeStream.queryName(f"{spec.name}_state")
-        .outputMode("update")
-        .foreachBatch(batch_partition_writer(log, spec.name))
+        clean.writeStream.queryName(f"{spec.name}_state")
+        .foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -107,7 +109,7 @@ def _updates(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
 
 def current_state(spark: SparkSession, spec: StateSpec, log: str) -> DataFrame:
     """The current partial sums of every group; none if no clean line has arrived."""
-    return latest_values(_updates(spark, spec, log), spec.keys, spec.values)
+    return spec.merged(_updates(spark, spec, log))
 
 
 def merge_state(spark: SparkSession, spec: StateSpec, log: str) -> None:
@@ -120,8 +122,8 @@ def merge_state(spark: SparkSession, spec: StateSpec, log: str) -> None:
     updates = _updates(spark, spec, log)
     *settled, newest = sorted(r[0] for r in updates.select(BATCH).distinct().collect()) or [None]
     if len(settled) > 1:
-        state = latest_values(updates.filter(F.col(BATCH) < newest), spec.keys, spec.values)
-        batch_partition_writer(_merged(log), spec.name)(state, settled[-1])
+        state = spec.merged(updates.filter(F.col(BATCH) < newest))
+        batch_partition_writer(_merged(log), spec.name, dealt=True)(state, settled[-1])
 
 
 def monthly_cash_flow_view(spark: SparkSession, log: str) -> DataFrame:
@@ -145,14 +147,8 @@ def customer_rfm_view(spark: SparkSession, log: str) -> DataFrame:
 def product_sales_view(spark: SparkSession, log: str) -> DataFrame:
     """Product units, revenue and velocity over everything that has arrived.
 
-    Each group is one distinct sale time of a product, so counting groups
-    gives the distinct sale times; shares use the current total revenue.
+    Logged sums count like lines, so they needn't be merged first; shares use
+    the current total revenue.
     """
-    parts = current_state(spark, PRODUCT, log)
-    grouped = parts.groupBy(*PRODUCT_KEY).agg(
-        F.sum("units").cast("bigint").alias("units"),
-        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-        F.sum("lines").alias("lines"),
-        F.count(F.lit(1)).alias("times"),
-    )
-    return kpis.product_measures(grouped)
+    parts = _updates(spark, PRODUCT, log).withColumnsRenamed({"units": "quantity", "revenue": "amount"})
+    return kpis.product_measures(kpis.product_sums(parts, lines=F.col("lines")), kpis.revenue_total(parts))

@@ -23,17 +23,19 @@ BATCH = "batch_id"
 
 
 def batch_partition_writer(path: str, feed: str,
-                           partition_by: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+                           partition_by: tuple[str, ...] = (), dealt: bool = False) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that writes each micro-batch idempotently under `path`.
 
     Rows land in `path/feed=<feed>/batch_id=<id>/<partition_by...>/`. Readers
     select their own columns, so the two bookkeeping columns stay out of
     results; partition filters on `partition_by` still prune directories.
+    `dealt` says that the rows come from a shuffle and needn't be dealt to files again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Few files per folder, however many tasks the micro-batch had.
-        tagged = batch.withColumns({FEED: F.lit(feed), BATCH: F.lit(batch_id).cast("bigint")}).hint("rebalance", *partition_by)
+        tagged = batch.withColumns({FEED: F.lit(feed), BATCH: F.lit(batch_id).cast("bigint")})
+        tagged = tagged if dealt else tagged.hint("rebalance", *partition_by)
         (
             tagged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -42,14 +44,3 @@ def batch_partition_writer(path: str, feed: str,
         )
 
     return write
-
-
-def latest_values(log: DataFrame, keys: tuple[str, ...], values: tuple[str, ...]) -> DataFrame:
-    """The newest logged value of every key.
-
-    A streaming aggregation in update mode emits, per micro-batch, the full
-    current value of each key it touched. The newest batch's row per key is
-    therefore the key's current value. One shuffle by key; `max_by` keeps one
-    value per column, so a hot key costs one row of state per task.
-    """
-    return log.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
