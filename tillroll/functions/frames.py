@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,23 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     when `one_row` is empty (its columns are then null).
     """
     return df.join(F.broadcast(one_row), on=F.lit(True), how="left")
+
+
+def keep_likely(df: DataFrame, key: Column, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows of df whose `key`, a 64-bit hash, may be in the one column of `wanted`.
+
+    Every row whose hash is there stays, and few others do, so a join or grouping
+    that follows has little to shuffle. The hashes are marked in a bitmap of 2^bits
+    bits, which is broadcast in words of 64 bits: a million rows at most, however
+    many hashes there are. The more there are, the more other rows stay.
+    """
+    def word(place: Column) -> Column:
+        return F.shiftright(place.bitwiseAND(F.lit((1 << bits) - 1)), 6)
+
+    def bit(place: Column) -> Column:
+        return place.bitwiseAND(F.lit(63)).cast("int")
+
+    place = F.col("_place")
+    marks = wanted.toDF("_place").groupBy(word(place).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(place))).alias("_bits"))
+    return df.join(F.broadcast(marks), (word(key) == F.col("_word")) & (F.getbit("_bits", bit(key)) == 1), "left_semi")

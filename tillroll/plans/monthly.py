@@ -67,7 +67,7 @@ def _product_sums(sales: DataFrame) -> DataFrame:
     units = F.col("quantity").cast("decimal(10,0)")
     return sales.groupBy(*PRODUCT_KEY, "year", "month").agg(
         F.sum("quantity").alias("units"), F.sum("amount").cast(MONEY_SUM).alias("revenue"), F.count("*").alias("lines"),
-        F.count_distinct("invoice_ts").alias("times"), F.sum(units * units).cast("decimal(38,0)").alias("squares"))
+        F.size(F.collect_set("invoice_ts")).cast("bigint").alias("times"), F.sum(units * units).cast("decimal(38,0)").alias("squares"))
 
 
 def _ticket_sums(sales: DataFrame) -> DataFrame:
