@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from conftest import SMALL
 from tillroll import jobs
 from tillroll.functions.frames import keep_likely
+from tillroll.functions.schema import RAW_SCHEMA
+from tillroll.operators import cleaning
 from tillroll.plans import monthly
 
 
@@ -26,3 +30,13 @@ def test_likely_rows_lose_no_match_and_keep_few_others(spark):
 def test_monthly_product_sums_are_shuffled_once_and_not_by_sale_time(spark):
     (found,) = exchanges(monthly._product_sums(jobs.sales_of(spark, SMALL)))
     assert "invoice_ts" not in found
+
+
+def test_repeated_lines_are_first_counted_by_hash(spark):
+    at = datetime.datetime(2010, 1, 2, 10)
+    line = ("1", "A", None, 1, at, float("nan"), None, "France")
+    zero = ("2", "A", "CUP", 1, at, 0.0, 7.0, "France")
+    lines = [line, line, zero, (*zero[:5], -0.0, *zero[6:]), (*zero[:3], 2, *zero[4:])]
+    audit = cleaning.repeated_line_audit(spark.createDataFrame(lines, RAW_SCHEMA))
+    assert sorted((r.invoice, r.copies) for r in audit.collect()) == [("1", 2), ("2", 2)]
+    assert any("description" not in x for x in exchanges(audit))
