@@ -10,7 +10,7 @@ from conftest import SMALL
 from tillroll import jobs
 from tillroll.functions.frames import keep_likely
 from tillroll.functions.schema import RAW_SCHEMA
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, returns
 from tillroll.plans import monthly
 
 
@@ -40,3 +40,8 @@ def test_repeated_lines_are_first_counted_by_hash(spark):
     audit = cleaning.repeated_line_audit(spark.createDataFrame(lines, RAW_SCHEMA))
     assert sorted((r.invoice, r.copies) for r in audit.collect()) == [("1", 2), ("2", 2)]
     assert any("description" not in x for x in exchanges(audit))
+
+
+def test_only_sales_that_a_credit_may_take_back_are_shuffled(spark):
+    matched = returns.credit_note_matching(jobs.raw_lines(spark, SMALL))
+    assert "LeftSemi" in matched._jdf.queryExecution().executedPlan().toString()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import sqltext as q
 from tillroll.functions.exact import MONEY_SUM, PRICE_EXACT, count_share_pct, line_amount
+from tillroll.functions.frames import keep_likely
 from tillroll.functions.schema import RAW_COLUMNS, require_columns
 from tillroll.operators.cleaning import failed_rule, keep_clean
 
@@ -58,6 +59,7 @@ def credit_note_matching(raw: DataFrame, prefix: str = "C") -> DataFrame:
     Of several sales at that time, the invoice first in code-point order counts.
     Repeated credit lines stay repeated.
 
+    Only sales whose customer, product and price a credit may have are shuffled.
     Credits and sales are never paired. All quantities above a number make up at
     most 31 ranges whose sizes are powers of two: one for each 0 in its binary
     form. A sale stands in the ranges that its own 1s name, and a credit looks in
@@ -72,13 +74,14 @@ def credit_note_matching(raw: DataFrame, prefix: str = "C") -> DataFrame:
         found = F.filter(bits, lambda b: F.getbit(number, b) == bit)
         return F.transform(found, lambda b: F.struct(b.alias("size"), (F.call_function("shiftright", number, b) + step).alias("place")))
 
+    returned = raw.filter(F.col("invoice").startswith(prefix) & (F.col("quantity") < 0))
+    article = F.xxhash64(F.col("customer_id").cast("bigint"), "stock_code", "price")
     credits = (
-        raw.filter(F.col("invoice").startswith(prefix) & (F.col("quantity") < 0))
-        .groupBy(F.col("invoice").alias("credit_invoice"), "stock_code", customer, "price",
+        returned.groupBy(F.col("invoice").alias("credit_invoice"), "stock_code", customer, "price",
                  (-F.col("quantity").cast("bigint")).alias("units_returned"), F.col("invoice_ts").alias("credit_ts"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    sold = keep_clean(raw, prefix).groupBy(customer, "stock_code", "price", F.col("quantity").cast("bigint").alias("quantity"),
+    sold = keep_likely(keep_clean(raw, prefix), article, returned.select(article)).groupBy(customer, "stock_code", "price", F.col("quantity").cast("bigint").alias("quantity"),
                                            F.col("invoice_ts").alias("ts")).agg(F.min("invoice").alias("invoice"))
     credit = F.struct("credit_invoice", "units_returned", "copies")
     rows = sold.select(*same, "ts", F.lit(None).cast(credits.select(credit).schema[0].dataType).alias("credit"),
