@@ -10,7 +10,7 @@ from conftest import SMALL
 from tillroll import jobs
 from tillroll.functions.frames import keep_likely
 from tillroll.functions.schema import RAW_SCHEMA
-from tillroll.operators import cleaning, returns
+from tillroll.operators import cleaning, inventory, returns
 from tillroll.plans import monthly
 
 
@@ -45,3 +45,8 @@ def test_repeated_lines_are_first_counted_by_hash(spark):
 def test_only_sales_that_a_credit_may_take_back_are_shuffled(spark):
     matched = returns.credit_note_matching(jobs.raw_lines(spark, SMALL))
     assert "LeftSemi" in matched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_product_rotation_is_not_shuffled_by_sale_time(spark):
+    found = exchanges(inventory.product_rotation(jobs.sales_of(spark, SMALL)))
+    assert found and not any("invoice_ts" in x for x in found)

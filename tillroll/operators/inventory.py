@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import MONEY_SUM, div_half_up, round_double, safe_div, to_units
+from tillroll.functions.exact import div_half_up, round_double, safe_div, to_units
 from tillroll.functions import sqltext as q
 from tillroll.functions.schema import PRODUCT_KEY
-from tillroll.operators.sales import product_order_tiebreak, top_k
+from tillroll.operators.sales import product_order_tiebreak, product_sums, top_k
 
 CRITICAL, HIGH, MEDIUM, LOW = "critical", "high", "medium", "low"
 RISK_COLUMNS = (*PRODUCT_KEY, "stddev_units", "avg_units", "order_lines", "cv", "risk_score",
@@ -98,12 +98,7 @@ def top_variability(sales: DataFrame, n: int = 10) -> DataFrame:
 def product_rotation(sales: DataFrame, grain: str = "timestamp") -> DataFrame:
     """Units, revenue and units per active period (sale time, or calendar day)."""
     period = F.col("invoice_ts") if grain == "timestamp" else F.to_date("invoice_ts")
-    grouped = sales.groupBy(*PRODUCT_KEY).agg(
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("amount").cast(MONEY_SUM).alias("revenue"),
-        F.count_distinct(period).alias("active_periods"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
+    grouped = product_sums(sales, period).withColumnsRenamed({"times": "active_periods", "lines": "_lines"})
     return grouped.select(
         *PRODUCT_KEY, "units", "revenue", "active_periods",
         div_half_up(F.col("units"), F.col("_lines"), 2).alias("avg_units"),
