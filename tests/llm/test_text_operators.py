@@ -15,6 +15,7 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,6 +248,16 @@ def test_ids_are_those_of_the_library(tokenizer):
     assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_ids_of_part_of_an_arrow_column(tokenizer):
+    library = encoding.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    spaces = ["\n", "\r", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000", " "]
+    texts = ["left out", None, "", " ", "ends in a blank ", "next", " Été, <|endoftext|> été", *(f"a {s}b{s} c {s}" for s in spaces)]
+    encoder = encoding.TextEncoder(tokenizer.value)
+    for kind in (pa.string(), pa.large_string()):
+        got = [np.frombuffer(e, "<u4").tolist() for e in encoder.encode(pa.array(texts, kind).slice(1))]
+        assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+
+
 def test_packing_digests_are_those_of_the_ids(spark, tokenizer):
     docs = spark.createDataFrame([(i % 7, "some words " * (i * 13 % 900)) for i in range(40)] + [(None, None)], "doc_id long, text string").coalesce(2)
     digests = packing.pack(docs, tokenizer, digest=True)

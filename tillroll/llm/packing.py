@@ -100,7 +100,7 @@ def pack(docs: DataFrame, tokenizer: Broadcast, length: int = LENGTH, end_id: in
         encoder, packer = encoder_of(tokenizer), Packer(length, most_open)
         following = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 packer.add(doc_id, ids + end)
             yield _rows(packer.done, following, batch.schema.field("id").type, digest)
             following += len(packer.done)

@@ -26,6 +26,7 @@ from tillroll.llm.words import slices
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 2000
+ENCODED_BYTES = 4 << 20  # text encoded at a time: the more, the fewer different words
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
@@ -60,8 +61,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, at, file = encoder_of(tokenizer), 0, TaskContext.get().partitionId()
-        for batch in slices(batches):
-            lists = id_lists([e + end for e in encoder.encode(batch.column("text").to_pylist())])
+        for batch in slices(batches, most=ENCODED_BYTES):
+            lists = id_lists([e + end for e in encoder.encode(batch.column("text"))])
             ends = at + lists.offsets.to_numpy()[1:].astype(np.int64)
             n = np.diff(lists.offsets.to_numpy())
             yield pa.RecordBatch.from_arrays(
