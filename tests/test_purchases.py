@@ -112,6 +112,15 @@ def test_sequences_leave_no_purchase_out(spark):
     assert purchases.purchase_sequences(cleaning.clean_sales(raw.limit(0))).count() == 0
 
 
+def test_sequences_hold_missing_codes_and_count_repeats_once(spark):
+    twice = [(1, 0, "1", None, 1, 1), (1, 1, "2", "A", 1, 1)] * 2
+    raw = lines(spark, *twice, (1, 2, "3", None, 1, 1), (1, 3, "4", "A", 1, 1), (2, 0, "5", "A", 1, 1), (2, 1, "6", "A", 1, 1), (2, 2, "7", "A", 1, 1))
+    got = purchases.purchase_sequences(cleaning.clean_sales(raw), 0.5).collect()
+    # A missing code has no text, but takes its place in the sequence.
+    want = [("A", 2), ("A", 2), ("A", 3), ("A > A", 2), ("A > A", 3), ("A > A", 4), ("A > A > A", 3)]
+    assert sorted(tuple(r) for r in got) == [(*x, 1, 0.5) for x in want]
+
+
 @BOTH
 def test_typical_tickets_are_within_one_percent(spark, folder):
     sales = cleaning.clean_sales(jobs.raw_lines(spark, folder))

@@ -10,7 +10,7 @@ from conftest import SMALL
 from tillroll import jobs
 from tillroll.functions.frames import keep_likely
 from tillroll.functions.schema import RAW_SCHEMA
-from tillroll.operators import cleaning, inventory, returns
+from tillroll.operators import cleaning, inventory, purchases, returns
 from tillroll.plans import monthly
 
 
@@ -50,3 +50,8 @@ def test_only_sales_that_a_credit_may_take_back_are_shuffled(spark):
 def test_product_rotation_is_not_shuffled_by_sale_time(spark):
     found = exchanges(inventory.product_rotation(jobs.sales_of(spark, SMALL)))
     assert found and not any("invoice_ts" in x for x in found)
+
+
+def test_common_sequences_are_listed_apart_from_the_customers_who_follow_them(spark):
+    found = purchases.purchase_sequences(jobs.sales_of(spark, SMALL), 0.15)
+    assert found.count() > 0 and not exchanges(found)

purchase_sequences: number common sequences instead of shuffling their codes

Symptom: the job spilled to disk. Over 40 million lines with Spark's default partition sizes it spilled 640 MB, and one task held 723 MB.
Evidence: every customer's row carried an array of stock codes through two joins and a distinct count, and Spark merged small partitions before the join that makes many rows of few.
Fix: common sequences get a number. Rows hold numbers, the short list of common sequences is broadcast rather than joined by a shuffle, and the growing join keeps its number of partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2034 -> 907 s, shuffle 8.21 -> 3.64 GB, spill 0.91 -> 0.00 GB, read 2.27 -> 2.39 GB, longest task 46 -> 7 s, peak JVM execution memory of a task 1288 -> 302 MB; at 6 GB of input CPU 10983 -> 3690 s, shuffle 52.03 -> 21.92 GB, spill 10.70 -> 0.00 GB, read 14.02 -> 14.40 GB, longest task 93 -> 10 s, peak JVM execution memory of a task 3389 -> 638 MB; with hot keys, at 1 GB of input CPU 2104 -> 1197 s, shuffle 10.49 -> 5.80 GB, spill 0.10 -> 0.00 GB, read 2.53 -> 3.03 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 1141 -> 302 MB.

@@ -14,7 +14,7 @@ from tillroll.functions import sqltext as q
 from tillroll.functions.exact import MONEY_SUM
 from tillroll.functions.frames import with_one_row
 from tillroll.operators.customers import business_segment
-from tillroll.sources.tables import scratch_path
+from tillroll.sources.tables import read_table, scratch_path, write_table
 
 
 def _day():
@@ -63,32 +63,48 @@ def purchase_sequences(sales: DataFrame, min_support: float = 0.1) -> DataFrame:
     Columns: sequence (stock codes joined by " > "), length, customers and support.
     Any length counts. A sequence can't be more common than its parts, so two
     common sequences that overlap in all but their first and last code make the next
-    longer one, until none is common. Each length is stored before the next is built.
+    longer one, until none is common. Common sequences are numbered, and the
+    customers' rows hold these numbers instead of codes.
     """
     spark = sales.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = sales.agg(F.count_distinct("customer_id")).first()[0]
-    bought = sales.select("customer_id", _day(), "stock_code").distinct()
-    number = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("day"))
-    days = bought.select("customer_id", "day").distinct().withColumn("at", number)
-    found = bought.join(days, ["customer_id", "day"]).select("customer_id", "at", F.array("stock_code").alias("codes"))
-    results, length = [], 1
-    while True:
-        path = scratch_path(spark, f"sequences-{length}")
-        counts = found.select("codes", "customer_id").distinct().groupBy("codes").agg(F.count("*").alias("customers")).filter(F.col("customers") / n >= min_support)
-        found.join(counts, "codes").write.parquet(path)
-        common = spark.read.schema("codes array<string>, customer_id bigint, at int, customers bigint").parquet(path)
-        if length > 1:
-            results.append(common.select("codes", "customers").distinct())
-        if common.isEmpty():
-            break
-        head = common.select("customer_id", "at", "codes", F.slice("codes", 2, length - 1).alias("middle"))
-        tail = common.select("customer_id", (F.col("at") - 1).alias("at"), F.slice("codes", 1, length - 1).alias("middle"), F.element_at("codes", -1).alias("next"))
-        found = head.join(tail, ["customer_id", "at", "middle"]).select("customer_id", "at", F.array_append("codes", F.col("next")).alias("codes"))
+    at = F.dense_rank().over(Window.partitionBy("customer_id").orderBy("day"))
+    days = sales.select("customer_id", _day()).distinct().withColumn("at", at)
+    single = _stored(_common(sales, n, min_support, "stock_code").select("number", F.array("stock_code").alias("codes"), "customers"), "sequences-1")
+    code = F.broadcast(single.select("number", F.col("codes")[0].alias("code")))
+    bought = sales.join(code, F.col("stock_code").eqNullSafe(F.col("code"))).select("customer_id", _day(), "number").distinct()
+    # `start` numbers the sequence without its last code, `end` the one without its first.
+    followed = bought.join(days, ["customer_id", "day"]).select("customer_id", "at", "number", F.lit(0).alias("start"), F.lit(0).alias("end"))
+    every, listed, length = single, single, 1
+    while not listed.isEmpty():
+        followed = _stored(followed, f"followed-{length}")
+        heads = followed.select("customer_id", "at", F.col("end").alias("middle"), F.col("number").alias("start"))
+        tails = followed.select("customer_id", (F.col("at") - 1).alias("at"), F.col("start").alias("middle"), F.col("number").alias("end"))
+        # This join makes many rows of few. Spark merges small partitions beforehand, but not if their number is given.
+        by = ["customer_id", "at", "middle"]
+        longer = heads.repartition(partitions, *by).join(tails.repartition(partitions, *by), by).select("customer_id", "at", "start", "end")
+        first, last = listed.select(F.col("number").alias("start"), "codes"), listed.select(F.col("number").alias("end"), F.element_at("codes", -1).alias("code"))
         length += 1
-    every = results[0] if results else common.select("codes", "customers")
-    for more in results[1:]:
-        every = every.unionByName(more)
-    return every.select(F.array_join("codes", " > ").alias("sequence"), F.size("codes").alias("length"), "customers", (F.col("customers") / F.lit(n)).alias("support"))
+        listed = _stored(_common(longer, n, min_support, "start", "end").join(first, "start").join(last, "end").select(
+            "number", F.array_append("codes", F.col("code")).alias("codes"), "customers", "start", "end"), f"sequences-{length}")
+        every = every.unionByName(listed.select("number", "codes", "customers"))
+        followed = longer.join(F.broadcast(listed.select("number", "start", "end")), ["start", "end"])
+    return every.filter(F.size("codes") > 1).select(
+        F.array_join("codes", " > ").alias("sequence"), F.size("codes").alias("length"), "customers", (F.col("customers") / F.lit(n)).alias("support"))
+
+
+def _common(followed: DataFrame, n: int, min_support: float, *key: str) -> DataFrame:
+    """The keys that at least `min_support` of the n customers have, with a `number` and how many `customers` have them.
+
+    There are few at any scale: at most 1 / `min_support` times as many as a customer has on average.
+    """
+    counts = followed.select(*key, "customer_id").distinct().groupBy(*key).agg(F.count("*").alias("customers"))
+    return counts.filter(F.col("customers") / n >= min_support).withColumn("number", F.row_number().over(Window.orderBy(*key)))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    return read_table(df.sparkSession, write_table(df, scratch_path(df.sparkSession, name)))
 
 
 # ---------------------------------------------------------------- reference SQL
