@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from conftest import SMALL
 from rows import as_multiset
 from tillroll import jobs
+from tillroll.operators import inventory
+from tillroll.operators import sales as kpis
 from tillroll.plans import batch
 from tillroll.sources.tables import path_exists, read_csv_export, scratch_path
 from tillroll.streaming import aggregates as live
@@ -64,6 +66,18 @@ def test_resume_job_replaces_stale_and_partial_outputs(spark):
     assert resumed["customer_segments"] == jobs.customer_rfm(spark, SMALL).count()
 
 
+def test_a_run_forms_the_product_sums_once(spark, monkeypatch):
+    root, form, formed = scratch_path(spark, "sums-test"), kpis.product_sums, []
+    batch.clean_stage(jobs.raw_lines(spark, SMALL), root)
+    for module in (kpis, inventory):
+        monkeypatch.setattr(module, "product_sums", lambda *given: formed.append(given) or form(*given))
+    batch.downstream_stages(spark, root)
+    assert len(formed) == 1
+    sales = batch.read_sales(spark, root)
+    for name, want in (("top_products", kpis.top_products(sales)), ("top_rotation", inventory.top_rotation(sales))):
+        assert spark.read.parquet(batch.table_path(root, name)).collect() == want.collect()
+
+
 def _staged_parts(spark, parts=4):
     """The small extract split into Parquet part files, and an empty landing folder."""
     staging = scratch_path(spark, "staging")

resume_after_stop: form the sums of products once for two stages

Symptom: the job spills to disk while it counts the different sale times of each product.
Evidence: that grouping sorts all lines of a task. With Spark's default partition sizes it spilled 277 MB over 40 million lines, each time it ran. Best-selling products and rotation each ran it, so with the attempt that was stopped it ran three times.
Fix: the sums are stored once after cleaning, and both stages read them. A stage that runs alone still forms its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3114 -> 2270 s, shuffle 6.02 -> 5.58 GB, spill 2.04 -> 1.36 GB, read 9.53 -> 10.53 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 11173 -> 9244 s, shuffle 36.19 -> 33.63 GB, spill 15.93 -> 10.65 GB, read 66.45 -> 63.54 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 2670 -> 2619 s, shuffle 6.15 -> 5.68 GB, spill 2.05 -> 1.37 GB, read 10.94 -> 10.46 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -95,10 +95,14 @@ def top_variability(sales: DataFrame, n: int = 10) -> DataFrame:
                  *product_order_tiebreak())
 
 
-def product_rotation(sales: DataFrame, grain: str = "timestamp") -> DataFrame:
-    """Units, revenue and units per active period (sale time, or calendar day)."""
+def product_rotation(sales: DataFrame, grain: str = "timestamp", sums: DataFrame | None = None) -> DataFrame:
+    """Units, revenue and units per active period (sale time, or calendar day).
+
+    `sums` may give the `product_sums` of these sales at this grain, if they are stored already.
+    """
     period = F.col("invoice_ts") if grain == "timestamp" else F.to_date("invoice_ts")
-    grouped = product_sums(sales, period).withColumnsRenamed({"times": "active_periods", "lines": "_lines"})
+    sums = product_sums(sales, period) if sums is None else sums
+    grouped = sums.withColumnsRenamed({"times": "active_periods", "lines": "_lines"})
     return grouped.select(
         *PRODUCT_KEY, "units", "revenue", "active_periods",
         div_half_up(F.col("units"), F.col("_lines"), 2).alias("avg_units"),
@@ -110,8 +114,8 @@ def product_rotation_daily(sales: DataFrame) -> DataFrame:
     return product_rotation(sales, grain="day")
 
 
-def top_rotation(sales: DataFrame, n: int = 10) -> DataFrame:
-    return top_k(product_rotation(sales), n, F.col("velocity").desc(), *product_order_tiebreak())
+def top_rotation(sales: DataFrame, n: int = 10, sums: DataFrame | None = None) -> DataFrame:
+    return top_k(product_rotation(sales, sums=sums), n, F.col("velocity").desc(), *product_order_tiebreak())
 
 
 def product_risk_and_rotation(sales: DataFrame, lines_over: int = 20) -> DataFrame:

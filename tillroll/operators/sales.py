@@ -100,9 +100,12 @@ def total_revenue(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
-def product_sales(sales: DataFrame) -> DataFrame:
-    """Per (stock_code, description): units, revenue, velocity and share."""
-    return product_measures(product_sums(sales), revenue_total(sales))
+def product_sales(sales: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Per (stock_code, description): units, revenue, velocity and share.
+
+    `sums` may give the `product_sums` of these sales, if they are stored already.
+    """
+    return product_measures(product_sums(sales) if sums is None else sums, revenue_total(sales))
 
 
 def product_sums(sales: DataFrame, period: Column | None = None, lines: Column | None = None) -> DataFrame:
@@ -142,9 +145,9 @@ def product_measures(grouped: DataFrame, total: DataFrame | None = None) -> Data
     )
 
 
-def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
+def top_products(sales: DataFrame, n: int = 10, sums: DataFrame | None = None) -> DataFrame:
     """The n products with the most units; shares stay shares of all revenue."""
-    return top_k(product_sales(sales), n, F.col("units").desc(), *product_order_tiebreak())
+    return top_k(product_sales(sales, sums), n, F.col("units").desc(), *product_order_tiebreak())
 
 
 # ---------------------------------------------------------------- countries

@@ -152,11 +152,17 @@ def sales_from_csv(spark: SparkSession, path: str, root: str) -> StageResult:
     return clean_stage(parsed, root)
 
 
-def kpi_stage(spark: SparkSession, root: str) -> StageResult:
+def store_product_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Store the sums of every product, from which both its sales and its rotation follow, and read them back."""
+    return spark.read.parquet(write_table(kpis.product_sums(read_sales(spark, root)), table_path(root, "product_sums")))
+
+
+def kpi_stage(spark: SparkSession, root: str, products: DataFrame | None = None) -> StageResult:
+    """`products` may give the stored product sums, which are otherwise formed from the clean table."""
     result = StageResult()
     sales = read_sales(spark, root)
     outputs = {
-        "top_products": kpis.top_products(sales),
+        "top_products": kpis.top_products(sales, sums=products),
         "countries": kpis.country_sales(sales),
         "monthly_cash_flow": kpis.monthly_cash_flow(sales),
         "stockout_alerts": inventory.top_stockout_risk(sales),
@@ -168,11 +174,12 @@ def kpi_stage(spark: SparkSession, root: str) -> StageResult:
 
 
 def inventory_stage(spark: SparkSession, root: str, before: int = 2010,
-                    after: int = 2011) -> StageResult:
+                    after: int = 2011, products: DataFrame | None = None) -> StageResult:
+    """`products` as for `kpi_stage`."""
     result = StageResult()
     sales = read_sales(spark, root)
     side_by_side(
-        lambda: store(inventory.top_rotation(sales), root, "top_rotation", result),
+        lambda: store(inventory.top_rotation(sales, sums=products), root, "top_rotation", result),
         lambda: store(inventory.top_variability(sales), root, "top_variability", result),
     )
     report({
@@ -248,10 +255,12 @@ def downstream_stages(spark: SparkSession, root: str, export_root: str | None =
     stored: dict[str, str] = {}
     sales = read_sales(spark, root)
     extra = StageResult()
-    # The three stages read only the stored clean table, so they run side by side.
+    # Counting each product's sale times is the largest grouping of the flow, so two stages share it.
+    products = store_product_sums(spark, root)
+    # The three stages read only stored tables, so they run side by side.
     kpi, inv, seg = side_by_side(
-        lambda: kpi_stage(spark, root),
-        lambda: inventory_stage(spark, root, before, after),
+        lambda: kpi_stage(spark, root, products),
+        lambda: inventory_stage(spark, root, before, after, products),
         lambda: segmentation_stage(spark, root),
     )
     extras = {
