@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import SMALL
+from conftest import ODD, SMALL
 from tillroll import jobs
 from tillroll.functions.frames import keep_likely
 from tillroll.functions.schema import RAW_SCHEMA
@@ -55,3 +55,11 @@ def test_product_rotation_is_not_shuffled_by_sale_time(spark):
 def test_common_sequences_are_listed_apart_from_the_customers_who_follow_them(spark):
     found = purchases.purchase_sequences(jobs.sales_of(spark, SMALL), 0.15)
     assert found.count() > 0 and not exchanges(found)
+
+
+def test_lines_are_sorted_for_storing_before_columns_are_added(spark):
+    raw = jobs.raw_lines(spark, ODD)
+    dealt = cleaning.clean_sales(raw, by_month=True)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.find(" AS amount") < plan.find("Sort [year")
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, cleaning.clean_sales(raw).collect()))

full_batch_run: sort clean lines by month before columns are added

Symptom: storing the clean table is the step of the flow in which a task holds the most memory, close to spilling.
Evidence: the writer sorted each task's lines by month after six columns had been added to them. Over 40 million lines with Spark's default partition sizes a task held 453 MB.
Fix: lines are sorted as they come from the shuffle, and the columns follow from there. The writer needs no second sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2065 -> 1747 s, shuffle 5.21 -> 4.77 GB, spill 1.36 -> 0.68 GB, read 8.91 -> 8.42 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 7527 -> 7312 s, shuffle 31.26 -> 28.67 GB, spill 10.58 -> 5.29 GB, read 53.83 -> 50.90 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 805 -> 705 MB; with hot keys, at 1 GB of input CPU 2131 -> 1986 s, shuffle 5.30 -> 4.82 GB, spill 1.37 -> 0.68 GB, read 8.85 -> 8.38 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -67,32 +67,33 @@ def keep_clean(raw: DataFrame, prefix: str = "C") -> DataFrame:
 
 
 def add_sales_columns(lines: DataFrame) -> DataFrame:
-    """Whole-number customer id, exact line amount and calendar columns."""
+    """Whole-number customer id, exact line amount and calendar columns.
+
+    A year and month that the lines have already stay, and with them an order by these.
+    """
     ts = F.col("invoice_ts")
-    out = lines.withColumns(
-        {
-            "customer_id": F.col("customer_id").cast("bigint"),
-            "amount": line_amount("quantity", "price"),
-            "year": F.year(ts),
-            "month": F.month(ts),
-            "day": F.dayofmonth(ts),
-            "hour": F.hour(ts),
-            "day_of_week": F.dayofweek(ts),
-        }
-    )
-    return out.select(*SALES_COLUMNS)
+    added = {
+        "amount": line_amount("quantity", "price"),
+        "year": F.year(ts),
+        "month": F.month(ts),
+        "day": F.dayofmonth(ts),
+        "hour": F.hour(ts),
+        "day_of_week": F.dayofweek(ts),
+    }
+    added = {name: column for name, column in added.items() if name not in lines.columns}
+    return lines.withColumns({"customer_id": F.col("customer_id").cast("bigint"), **added}).select(*SALES_COLUMNS)
 
 
 def clean_sales(raw: DataFrame, prefix: str = "C", by_month: bool = False) -> DataFrame:
     """The 14-column sales table every analysis reads.
 
-    `by_month` deals the lines to tasks by month, for storing them, before the other
-    columns are added, so that these aren't shuffled.
+    `by_month` deals the lines to tasks by month and sorts them by it, for storing them,
+    before the other columns are added, so that these are neither shuffled nor sorted.
     """
     require_columns(raw, RAW_COLUMNS)
     lines = keep_clean(raw.select(*RAW_COLUMNS), prefix)
     if by_month:
-        lines = lines.withColumns({"year": F.year("invoice_ts"), "month": F.month("invoice_ts")}).hint("rebalance", "year", "month")
+        lines = lines.withColumns({"year": F.year("invoice_ts"), "month": F.month("invoice_ts")}).hint("rebalance", "year", "month").sortWithinPartitions("year", "month")
     return add_sales_columns(lines)
 
 
